@@ -31,6 +31,11 @@ def rate_of_change(
 ) -> DataFrame:
     """Add ``c_roc`` (row difference, 0 at the start or beside a null) and ``c_acceleration``."""
     rows = series.with_chunks(numbered(readings, "_row"), "_row", 2, chunk_rows)
+    return series.drop_halo(rows.select("*", *roc_columns(sensors))).drop("_row")
+
+
+def roc_columns(sensors: Sequence[str] = config.ROC_SENSORS) -> list:
+    """Rate and acceleration columns over the chunk window (needs ``_row`` and a halo of 2)."""
     w = series.chunk_window(KEY, "_row")
     extra = []
     first = F.col("_row") == 1
@@ -42,7 +47,7 @@ def rate_of_change(
         prev_roc = F.when(F.col("_row") <= 2, F.lit(0.0)).otherwise(F.coalesce(prev1 - prev2, F.lit(0.0)))
         acc = F.when(first, F.lit(0.0)).otherwise(roc - prev_roc)
         extra += [roc.alias(f"{c}_roc"), acc.alias(f"{c}_acceleration")]
-    return series.drop_halo(rows.select("*", *extra)).drop("_row")
+    return extra
 
 
 def _shape_columns(c: str, n: int, frame: Window) -> list:
@@ -64,11 +69,15 @@ def rolling_shape_stats(
 ) -> DataFrame:
     """Add bias-corrected rolling skewness and population excess kurtosis over the last n rows."""
     rows = series.with_chunks(numbered(readings, "_row"), "_row", max(sizes) - 1, chunk_rows)
+    return series.drop_halo(rows.select("*", *shape_columns(sensors, sizes))).drop("_row")
+
+
+def shape_columns(sensors: Sequence[str] = config.SHAPE_SENSORS, sizes: Sequence[int] = config.ROLLING_SIZES) -> list:
     extra = []
     for c in sensors:
         for n in sizes:
             extra += _shape_columns(c, n, series.trailing(n, KEY, "_row"))
-    return series.drop_halo(rows.select("*", *extra)).drop("_row")
+    return extra
 
 
 def rolling_stats(
@@ -79,6 +88,10 @@ def rolling_stats(
 ) -> DataFrame:
     """Add rolling mean, sample std, min and max over the last n rows of each sensor."""
     rows = series.with_chunks(numbered(readings, "_row"), "_row", max(sizes) - 1, chunk_rows)
+    return series.drop_halo(rows.select("*", *rolling_columns(sensors, sizes))).drop("_row")
+
+
+def rolling_columns(sensors: Sequence[str] = config.ROLLING_SENSORS, sizes: Sequence[int] = config.ROLLING_SIZES) -> list:
     extra = []
     for c in sensors:
         for n in sizes:
@@ -89,7 +102,14 @@ def rolling_stats(
                 F.min(c).over(f).alias(f"{c}_rolling_min_{n}"),
                 F.max(c).over(f).alias(f"{c}_rolling_max_{n}"),
             ]
-    return series.drop_halo(rows.select("*", *extra)).drop("_row")
+    return extra
+
+
+def all_series_features(readings: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Rolling, rate and shape features in one pass: one numbering, one chunking, one window sort."""
+    rows = series.with_chunks(numbered(readings, "_row"), "_row", max(config.ROLLING_SIZES) - 1, chunk_rows)
+    cols = rolling_columns() + roc_columns() + shape_columns()
+    return series.drop_halo(rows.select("*", *cols)).drop("_row")
 
 
 def daily_mileage(readings: DataFrame) -> DataFrame:

@@ -177,9 +177,7 @@ def sensor_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     kept.write.parquet(f"{path}/clean")
     clean = spark.read.parquet(f"{path}/clean")
     seq = clean.withColumn("ingest_seq", F.xxhash64(*config.READING_COLUMNS))
-    base = rd.rolling_stats(seq)
-    base = rd.rate_of_change(base)
-    base = rd.rolling_shape_stats(base)
+    base = rd.all_series_features(seq)
     out = base.select("*", *time_feature_columns(), *interaction_columns(), *tire_columns()).drop("ingest_seq")
     out.write.parquet(f"{path}/features")
     return spark.read.parquet(f"{path}/features")
