@@ -50,8 +50,32 @@ def rows_of_spark(df, cols):
     return [tuple(normal(r[c]) for c in cols) for r in df.select(*cols).collect()]
 
 
+def _close(x, y) -> bool:
+    """Equal, or floats equal within rounding at the 6th decimal (half-way cases round apart)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y))
+    return x == y
+
+
+def _text_key(row) -> tuple:
+    return tuple("" if isinstance(v, float) else str(v) for v in row)
+
+
 def differences(spark_rows, duck_rows, limit: int = 5):
+    """Rows only in one side; exact matches first, then pairs equal within rounding."""
     a, b = Counter(spark_rows), Counter(duck_rows)
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return only_a, only_b
+    only_a = list((a - b).elements())
+    only_b = list((b - a).elements())
+    if only_a and len(only_a) == len(only_b) and len(only_a) <= 10_000:
+        rest_b = sorted(only_b, key=_text_key)
+        unmatched = []
+        for r in sorted(only_a, key=_text_key):
+            hit = next((i for i, o in enumerate(rest_b) if _close(r, o)), None)
+            if hit is None:
+                unmatched.append(r)
+            else:
+                rest_b.pop(hit)
+        only_a, only_b = unmatched, rest_b
+    return only_a[:limit], only_b[:limit]

@@ -221,20 +221,36 @@ def operational_features(logs: DataFrame, event_types=config.EVENT_TYPES) -> Dat
     return joined.withColumn("fuel_efficiency", F.col("fuel_consumption") / (F.col("speed") + 1.0))
 
 
-def label_calendar_rul(readings: DataFrame, history: DataFrame) -> DataFrame:
-    """Days from each reading to its vehicle's next failure at or after it, and the category.
-
-    A range-style lookup: failures are grouped per vehicle into a small sorted
-    array and joined to readings by vehicle; the first failure date at or after
-    the reading is found by an array filter, so no reading-by-failure pairs are
-    ever materialised.
+def next_failure_dates(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """Each reading's earliest failure date of the same vehicle at or after its timestamp.
+
+    Readings and failures form one timeline per vehicle.  Scanning it from the
+    end with a running minimum gives the next failure; the scan runs per
+    ``(vehicle, hour)`` bucket, and a small table of per-bucket minimums (a
+    suffix minimum over later buckets) carries the answer across buckets, so
+    no vehicle's readings meet in one task and no reading-by-failure pairs
+    are formed.
     """
-    failures = history.filter(is_failure()).groupBy("vehicle_id").agg(
-        F.array_sort(F.collect_set("date")).alias("_dates")
+    fails = history.filter(is_failure()).select("vehicle_id", F.col("date").alias("_t"), F.lit(1).alias("_f"))
+    reads = readings.select("vehicle_id", F.col("timestamp").alias("_t"), F.lit(0).alias("_f"), "ingest_seq")
+    events = reads.unionByName(fails, allowMissingColumns=True).withColumn("_b", F.date_trunc("hour", "_t"))
+    # descending scan: at equal times failures come first, so a failure at the reading's time counts
+    inside = Window.partitionBy("vehicle_id", "_b").orderBy(F.col("_t").desc(), F.col("_f").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    joined = readings.join(failures, "vehicle_id", "left")
-    upcoming = F.filter("_dates", lambda d: d >= F.col("timestamp"))
-    out = joined.withColumn("next_failure_date", F.try_element_at(upcoming, F.lit(1))).drop("_dates")
+    local = events.withColumn("_local", F.min(F.when(F.col("_f") == 1, F.col("_t"))).over(inside))
+    # one small row per (vehicle, hour) with readings or failures: the earliest failure of strictly later hours
+    buckets = events.groupBy("vehicle_id", "_b").agg(F.min(F.when(F.col("_f") == 1, F.col("_t"))).alias("_m"))
+    later = Window.partitionBy("vehicle_id").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    nxt = buckets.select("vehicle_id", "_b", F.min("_m").over(later).alias("_after"))
+    mine = local.filter(F.col("_f") == 0).join(nxt, ["vehicle_id", "_b"], "left")
+    return mine.select("ingest_seq", F.coalesce("_local", "_after").alias("next_failure_date"))
+
+
+def label_calendar_rul(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """Days from each reading to its vehicle's next failure at or after it, and the category."""
+    nxt = next_failure_dates(readings, history)
+    out = readings.join(nxt, "ingest_seq")
     days = F.greatest(whole_days("timestamp", "next_failure_date"), F.lit(0)).cast("bigint")
     return out.withColumn("rul_days", days).withColumn("rul_category", rul_category(F.col("rul_days")))
 
