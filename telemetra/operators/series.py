@@ -60,10 +60,12 @@ def number_rows(
     local = with_b.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(*key, _B).orderBy(*order))
     )
-    sizes = with_b.groupBy(*key, _B).agg(F.count(F.lit(1)).alias("_n"))
+    # sizes come from the numbered rows, so the input is shuffled (and computed) once
+    sizes = local.groupBy(*key, _B).agg(F.max(_LOCAL).alias("_n"))
+    renamed = [f"_k{i}" for i in range(len(key))]
     offsets = sizes.select(
-        *key,
-        _B,
+        *[F.col(k).alias(r) for k, r in zip(key, renamed)],
+        F.col(_B).alias("_ob"),
         F.coalesce(
             F.sum("_n").over(
                 Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -71,9 +73,9 @@ def number_rows(
             F.lit(0),
         ).alias("_offset"),
     )
-    cond = [local[k].eqNullSafe(offsets[k]) for k in key] + [local[_B].eqNullSafe(offsets[_B])]
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(key, renamed)] + [F.col(_B).eqNullSafe(F.col("_ob"))]
     joined = local.join(offsets, on=cond, how="inner")
-    out_cols = [local[c] for c in df.columns]
+    out_cols = [F.col(c) for c in df.columns]
     return joined.select(*out_cols, (F.col("_offset") + F.col(_LOCAL)).cast("bigint").alias(name))
 
 
@@ -85,15 +87,16 @@ def with_chunks(df: DataFrame, row_no: str, halo: int, chunk_rows: int = DEFAULT
     if halo >= chunk_rows:
         raise ValueError("chunk_rows must exceed the frame length")
     pos = F.col(row_no) - 1
-    own = df.withColumn(_CHUNK, F.floor(pos / chunk_rows)).withColumn(_HALO, F.lit(False))
+    chunk = F.floor(pos / chunk_rows)
     if halo <= 0:
-        return own
-    copies = (
-        df.filter((pos % chunk_rows) >= (chunk_rows - halo))
-        .withColumn(_CHUNK, F.floor(pos / chunk_rows) + 1)
-        .withColumn(_HALO, F.lit(True))
+        return df.withColumn(_CHUNK, chunk).withColumn(_HALO, F.lit(False))
+    own = F.struct(chunk.alias("c"), F.lit(False).alias("h"))
+    copy = F.struct((chunk + 1).alias("c"), F.lit(True).alias("h"))
+    # one pass: a row near a chunk's end is emitted twice, once as the next chunk's halo
+    targets = F.when((pos % chunk_rows) >= (chunk_rows - halo), F.array(own, copy)).otherwise(F.array(own))
+    return df.select("*", F.explode(targets).alias("_t")).select(
+        *df.columns, F.col("_t.c").alias(_CHUNK), F.col("_t.h").alias(_HALO)
     )
-    return own.unionByName(copies)
 
 
 def chunk_window(key: Sequence[str], row_no: str) -> Window:
