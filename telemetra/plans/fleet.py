@@ -337,3 +337,10 @@ def encode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_path(spark, "driver_frequencies")
     scaling.fit_frequencies(logs, "driver_id").write.parquet(path)
     return scaling.apply_frequencies(logs.select("vehicle_id", "driver_id"), spark.read.parquet(path), "driver_id")
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after reading cleaning, rows removed per step and values imputed per column."""
+    _, steps, imputed = cleaning.clean_sensor_readings(_readings(spark, data_dir))
+    rows = [(name, int(v)) for name, v in steps] + [(f"imputed_{c}", int(v)) for c, v in imputed.items()]
+    return spark.createDataFrame(rows, "step string, rows bigint")
