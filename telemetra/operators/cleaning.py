@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from telemetra import config
 from telemetra.functions.columns import in_range, nan_to_null
 from telemetra.operators.quantiles import exact_quantiles
+from telemetra.workspace import cut_lineage
 
 ARRIVAL_COLUMNS = ["received_at", "ingest_seq"]
 
@@ -203,7 +204,8 @@ def clean_sensor_readings(
         "tire_pressure",
         F.coalesce(F.col("tire_pressure"), F.array(*[F.lit(v) for v in config.DEFAULT_TIRE_PRESSURE])),
     )
-    deduped = coerced.dropDuplicates()
+    # several statistics passes follow: materialise the distinct rows once in the checkpoint folder
+    deduped = cut_lineage(coerced.dropDuplicates())
     stats = deduped.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in config.READING_NUMERIC],

@@ -17,6 +17,8 @@ from telemetra.operators import series
 
 KEY = ["vehicle_id"]
 ORDER = ["timestamp", "ingest_seq"]
+# rows per chunk handed to one vectorised task (plus a halo of the largest frame)
+CHUNK_ROWS_VECTORISED = 250_000
 
 
 def numbered(readings: DataFrame, name: str = "row_no") -> DataFrame:
@@ -65,11 +67,14 @@ def rolling_shape_stats(
     readings: DataFrame,
     sensors: Sequence[str] = config.SHAPE_SENSORS,
     sizes: Sequence[int] = config.ROLLING_SIZES,
-    chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
+    chunk_rows: int = CHUNK_ROWS_VECTORISED,
 ) -> DataFrame:
-    """Add bias-corrected rolling skewness and population excess kurtosis over the last n rows."""
-    rows = series.with_chunks(numbered(readings, "_row"), "_row", max(sizes) - 1, chunk_rows)
-    return series.drop_halo(rows.select("*", *shape_columns(sensors, sizes))).drop("_row")
+    """Bias-corrected rolling skewness and population excess kurtosis over the last n rows.
+
+    Returns ``ingest_seq`` and the statistics; join back on ``ingest_seq`` for
+    other columns.
+    """
+    return chunk_frame_stats(readings, shape=(sensors, sizes), chunk_rows=chunk_rows)
 
 
 def shape_columns(sensors: Sequence[str] = config.SHAPE_SENSORS, sizes: Sequence[int] = config.ROLLING_SIZES) -> list:
@@ -112,6 +117,71 @@ def all_series_features(readings: DataFrame, chunk_rows: int = series.DEFAULT_CH
     return series.drop_halo(rows.select("*", *cols)).drop("_row")
 
 
+def chunk_frame_stats(
+    readings: DataFrame,
+    shape: tuple[Sequence[str], Sequence[int]] | None = None,
+    moments: tuple[Sequence[str], Sequence[int]] | None = None,
+    chunk_rows: int = CHUNK_ROWS_VECTORISED,
+    rates: Sequence[str] = (),
+) -> DataFrame:
+    """Trailing-frame statistics per reading, computed chunk by chunk with NumPy.
+
+    Rows are numbered and chunked as for the window operators (each group is
+    one vehicle's chunk of at most ``chunk_rows`` rows plus its halo), then
+    every group is handed to ``applyInPandas`` once; the statistics of all
+    sensors and frame sizes come out of one pass over the group.
+    """
+    from telemetra.operators import frames
+
+    shape = shape or ((), ())
+    moments = moments or ((), ())
+    sizes = list(shape[1]) + list(moments[1]) + ([3] if rates else [])
+    sensors = sorted(set(shape[0]) | set(moments[0]) | set(rates))
+    rows = series.with_chunks(numbered(readings, "_row"), "_row", max(sizes) - 1, chunk_rows)
+    cols = []
+    for c in shape[0]:
+        for n in shape[1]:
+            cols += [f"{c}_skew_{n}", f"{c}_kurt_{n}"]
+    for c in moments[0]:
+        for n in moments[1]:
+            cols += [f"{c}_rolling_{k}_{n}" for k in ("mean", "std", "min", "max")]
+    for c in rates:
+        cols += [f"{c}_roc", f"{c}_acceleration"]
+    schema = "ingest_seq bigint, " + ", ".join(f"{c} double" for c in cols)
+
+    def compute(pdf):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values("_row")
+        out = {"ingest_seq": pdf["ingest_seq"].to_numpy()}
+        for c in shape[0]:
+            x = pdf[c].to_numpy(dtype="float64", na_value=float("nan"))
+            for n in shape[1]:
+                out[f"{c}_skew_{n}"], out[f"{c}_kurt_{n}"] = frames.shape_stats(x, n)
+        for c in moments[0]:
+            x = pdf[c].to_numpy(dtype="float64", na_value=float("nan"))
+            for n in moments[1]:
+                mean, std, lo, hi = frames.moment_stats(x, n)
+                out[f"{c}_rolling_mean_{n}"], out[f"{c}_rolling_std_{n}"] = mean, std
+                out[f"{c}_rolling_min_{n}"], out[f"{c}_rolling_max_{n}"] = lo, hi
+        row = pdf["_row"].to_numpy()
+        for c in rates:
+            x = pdf[c].to_numpy(dtype="float64", na_value=float("nan"))
+            prev1 = np.concatenate([[np.nan], x[:-1]])
+            prev2 = np.concatenate([[np.nan, np.nan], x[:-2]])[: len(x)]
+            roc = np.where(row == 1, 0.0, np.nan_to_num(x - prev1, nan=0.0))
+            prev_roc = np.where(row <= 2, 0.0, np.nan_to_num(prev1 - prev2, nan=0.0))
+            out[f"{c}_roc"] = roc
+            out[f"{c}_acceleration"] = np.where(row == 1, 0.0, roc - prev_roc)
+        result = pd.DataFrame(out)
+        return result[~pdf["_series_halo"].to_numpy()]
+
+    inputs = rows.select("vehicle_id", "_series_chunk", "_series_halo", "_row", "ingest_seq",
+                         *[F.col(c).cast("double").alias(c) for c in sensors])
+    return inputs.groupBy("vehicle_id", "_series_chunk").applyInPandas(compute, schema)
+
+
 def daily_mileage(readings: DataFrame) -> DataFrame:
     """Last minus first mileage of each vehicle's day (order: timestamp, ingest_seq)."""
     ok = readings.filter(F.col("mileage").isNotNull() & ~F.isnan("mileage"))
