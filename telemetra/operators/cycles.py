@@ -48,13 +48,14 @@ def rolling_features(
     )
     chunked = series.with_chunks(numbered, "_row", window - 1, chunk_rows)
     frame = series.trailing(window, key, "_row")
-    extra = []
+    raw = []
     for c in features:
-        mean = F.avg(c).over(frame)
-        std = F.stddev_samp(c).over(frame)
-        extra.append(_finite_or_zero(mean).alias(f"{c}_roll_mean"))
-        extra.append(_finite_or_zero(std).alias(f"{c}_roll_std"))
-    out = chunked.select("*", *extra)
+        raw.append(F.avg(c).over(frame).alias(f"{c}_roll_mean"))
+        raw.append(F.stddev_samp(c).over(frame).alias(f"{c}_roll_std"))
+    # window values first, then the 0-for-missing rule, so each window aggregate is evaluated once
+    out = chunked.select("*", *raw)
+    names = [f"{c}_roll_{s}" for c in features for s in ("mean", "std")]
+    out = out.select(*[_finite_or_zero(F.col(n)).alias(n) if n in names else F.col(n) for n in out.columns])
     return series.drop_halo(out).drop("_row")
 
 
@@ -131,7 +132,8 @@ def prepare_cycle_dataset(
     splits = split_units(train, val_fraction, seed)
     train_rows = labelled.join(splits, "unit_number")
     test = rolled.filter(F.col("subset") == "test")
-    truth_by_unit = attach_rul_truth(test, truth)
+    # the truth match needs only the raw test units, not their features
+    truth_by_unit = attach_rul_truth(cycles.filter(F.col("subset") == "test"), truth)
     test_rows = last_rows(test).join(truth_by_unit.select("unit_number", "rul"), "unit_number").withColumn(
         "split", F.lit("test")
     )
