@@ -69,11 +69,6 @@ def asymmetric_penalty(error: str | Column) -> Column:
     return F.when(d < 0, F.exp(-d / 13.0) - 1.0).otherwise(F.exp(d / 10.0) - 1.0)
 
 
-def round_half_away(value: Column, digits: int) -> Column:
-    """Decimal text with round-half-away-from-zero, as money and messages expect."""
-    return F.format_number(F.round(value.cast("decimal(38,10)"), digits), digits)
-
-
 def fixed_decimals(value: Column, digits: int) -> Column:
     """Plain decimal text (no grouping separators) rounded half away from zero."""
     return F.round(value.cast("decimal(38,10)"), digits).cast(f"decimal(38,{digits})").cast("string")

@@ -52,17 +52,6 @@ def roc_columns(sensors: Sequence[str] = config.ROC_SENSORS) -> list:
     return extra
 
 
-def _shape_columns(c: str, n: int, frame: Window) -> list:
-    v = F.col(c).cast("double")
-    m = F.count(v).over(frame)
-    rows = F.count(F.lit(1)).over(frame)
-    skew = F.when(
-        m >= 3, F.coalesce(F.skewness(v).over(frame), F.lit(0.0)) * F.sqrt(m * (m - 1)) / (m - 2)
-    )
-    kurt = F.when(rows <= 2, F.lit(0.0)).when(rows == m, F.kurtosis(v).over(frame))
-    return [skew.alias(f"{c}_skew_{n}"), kurt.alias(f"{c}_kurt_{n}")]
-
-
 def rolling_shape_stats(
     readings: DataFrame,
     sensors: Sequence[str] = config.SHAPE_SENSORS,
@@ -77,13 +66,6 @@ def rolling_shape_stats(
     return chunk_frame_stats(readings, shape=(sensors, sizes), chunk_rows=chunk_rows)
 
 
-def shape_columns(sensors: Sequence[str] = config.SHAPE_SENSORS, sizes: Sequence[int] = config.ROLLING_SIZES) -> list:
-    extra = []
-    for c in sensors:
-        for n in sizes:
-            extra += _shape_columns(c, n, series.trailing(n, KEY, "_row"))
-    return extra
-
 
 def rolling_stats(
     readings: DataFrame,
@@ -110,12 +92,6 @@ def rolling_columns(sensors: Sequence[str] = config.ROLLING_SENSORS, sizes: Sequ
     return extra
 
 
-def all_series_features(readings: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Rolling, rate and shape features in one pass: one numbering, one chunking, one window sort."""
-    rows = series.with_chunks(numbered(readings, "_row"), "_row", max(config.ROLLING_SIZES) - 1, chunk_rows)
-    cols = rolling_columns() + roc_columns() + shape_columns()
-    return series.drop_halo(rows.select("*", *cols)).drop("_row")
-
 
 def chunk_frame_stats(
     readings: DataFrame,

@@ -146,7 +146,7 @@ def ensure_reconstruction_model(spark: SparkSession, data_dir: str, k: int = 3)
 
 
 def _filled(spark, data_dir, meta):
-    filled, _ = reconstruction.prepared_readings(read_table(spark, data_dir, "sensor_readings"))
+    filled, _ = reconstruction.prepared_readings(read_table(spark, data_dir, "sensor_readings"), meta["model"]["medians"])
     return filled
 
 
