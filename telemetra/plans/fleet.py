@@ -351,3 +351,15 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     _, steps, imputed = cleaning.clean_sensor_readings(_readings(spark, data_dir))
     rows = [(name, int(v)) for name, v in steps] + [(f"imputed_{c}", int(v)) for c, v in imputed.items()]
     return spark.createDataFrame(rows, "step string, rows bigint")
+
+
+def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one scaling-and-encoding transform on the operating logs, store it, reload it and apply it.
+
+    Identifiers and the time are kept as they are; the nested location is not a feature.
+    """
+    logs = read_table(spark, data_dir, "operational_logs").drop("location")
+    keep = ["vehicle_id", "timestamp"]
+    tables = scaling.fit_preprocessing(logs, exclude=keep)
+    path = scaling.save_preprocessing(tables, run_path(spark, "preprocessing"))
+    return scaling.apply_preprocessing(logs, scaling.load_preprocessing(spark, path))
