@@ -49,7 +49,7 @@ def training_partitions(df: DataFrame, rows_per_partition: int = 100_000) -> int
     """Partitions for an iterative fit: enough for the data, few enough that per-task overhead stays small."""
     n = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores * 4, -(-n // rows_per_partition)))
+    return max(1, min(cores * 4, -(-n // rows_per_partition)))
 
 
 def best_round(errors: list[float], patience: int) -> int:
