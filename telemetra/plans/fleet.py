@@ -106,7 +106,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    checks, _ = quality.validation_report(_readings(spark, data_dir))
+    """One row per check; the summary (total, passed, failed, pass rate) is written beside it."""
+    checks, summary = quality.validation_report(_readings(spark, data_dir))
+    summary.write.json(run_path(spark, "validation_summary"))
     return checks
 
 
@@ -271,10 +273,11 @@ def slice_by_time(
     end: datetime | None = datetime(2025, 4, 30, 23, 59, 59),
 ) -> DataFrame:
     """One vehicle's logs between optional inclusive bounds; the records slice is the second output."""
-    logs, _ = history.slice_by_time(
+    logs, records = history.slice_by_time(
         read_table(spark, data_dir, "operational_logs"), read_table(spark, data_dir, "maintenance_records"),
         vehicle_id, start, end,
     )
+    records.write.parquet(run_path(spark, "maintenance_slice"))
     return logs.select(*config.LOG_COLUMNS)
 
 

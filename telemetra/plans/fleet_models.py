@@ -170,7 +170,14 @@ def _detected(spark, data_dir) -> DataFrame:
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-reading error, flag and score; the summary (count, rate, mean score, mean error per feature) is written beside it."""
     det = _detected(spark, data_dir)
+    summary = det.agg(
+        F.count_if("is_anomaly").alias("anomalies"), F.avg(F.col("is_anomaly").cast("double")).alias("anomaly_rate"),
+        F.avg("anomaly_score").alias("mean_score"),
+        *[F.avg(F.col(f"_r_{c}") * F.col(f"_r_{c}")).alias(f"mean_error_{c}") for c in reconstruction.FEATURES],
+    )
+    summary.write.json(run_path(spark, "anomaly_summary"))
     return det.select("ingest_seq", "error", "is_anomaly", "score_ratio", "anomaly_score")
 
 
@@ -274,13 +281,16 @@ def classify_failures(spark: SparkSession, data_dir: str, threshold: float = 0.5
     classes = meta["classes"]
     scored = _scored(spark, data_dir, meta, meta["selected"])
     conf = F.array_max("_probs")
-    return scored.select(
+    out = scored.select(
         "record_id",
         F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("_pred").cast("int") + 1).alias("predicted_failure"),
         _prob_map(classes).alias("probabilities"),
         conf.alias("confidence"),
         (conf >= threshold).alias("is_confident"),
     )
+    out.groupBy("predicted_failure").agg(F.count(F.lit(1)).alias("records"), F.avg("confidence").alias("mean_confidence")) \
+        .write.json(run_path(spark, "classification_summary"))
+    return out
 
 
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +373,12 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, folds: int = 5
     with ThreadPoolExecutor(max_workers=4) as pool:
         rows = list(pool.map(run, jobs))
     data.unpersist()
-    return spark.createDataFrame(rows, "candidate string, fold int, held_out bigint, accuracy double, weighted_f1 double")
+    out = spark.createDataFrame(rows, "candidate string, fold int, held_out bigint, accuracy double, weighted_f1 double")
+    out.groupBy("candidate").agg(
+        F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("std_accuracy"),
+        F.avg("weighted_f1").alias("mean_f1"), F.stddev_pop("weighted_f1").alias("std_f1"),
+    ).write.json(run_path(spark, "classifier_cv_summary"))
+    return out
 
 
 # ---------------------------------------------------------------- end to end
