@@ -370,7 +370,8 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, folds: int = 5
         r = classification_metrics(pred).first()
         return (name, k, int(r["n"]), r["accuracy"], r["weighted_f1"])
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    # independent fits: run them as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=8) as pool:
         rows = list(pool.map(run, jobs))
     data.unpersist()
     out = spark.createDataFrame(rows, "candidate string, fold int, held_out bigint, accuracy double, weighted_f1 double")
