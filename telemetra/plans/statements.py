@@ -20,4 +20,4 @@ def load() -> dict[str, str]:
     return out
 
 
-ORACLE_SQL = load()
+SQL_STATEMENTS = load()
