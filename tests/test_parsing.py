@@ -92,3 +92,18 @@ def test_registry_replay(spark):
     assert set(got) == {"A", "D"}
     assert got["A"]["model_year"] == "MY2020" and got["A"]["registered_at"] == t[0] and got["A"]["updated_at"] == t[1]
     assert got["D"]["make"] == "M4" and got["D"]["depot"] is None and got["D"]["registered_at"] == t[7]
+
+
+def test_text_log_files(spark, tmp_path):
+    # made-up log files for the test; the .txt file must be skipped by the pattern
+    (tmp_path / "a.log").write_text(
+        '[2024-01-15 10:30:00] VEH-1 start: {"speed": 10}\n\n  \n[2024-01-15 10:31:00] VEH-1 stop: {"speed": 0}\n'
+    )
+    (tmp_path / "b.log").write_text("garbage line\n[2024-01-15 11:00:00] VEH-2: idle: {}\n")
+    (tmp_path / "c.txt").write_text('[2024-01-15 12:00:00] VEH-3 start: {"speed": 1}\n')
+    from telemetra.sources.logs import read_text_logs
+
+    good, bad = read_text_logs(spark, str(tmp_path), "*.log")
+    got = sorted((r["source_file"].rsplit("/", 1)[-1], r["line_no"], r["vehicle_id"]) for r in good.collect())
+    assert got == [("a.log", 1, "VEH-1"), ("a.log", 4, "VEH-1"), ("b.log", 2, "VEH-2")]
+    assert [(r["source_file"].rsplit("/", 1)[-1], r["line_no"]) for r in bad.collect()] == [("b.log", 1)]
