@@ -127,16 +127,21 @@ def prepare_cycle_dataset(
     """
     base = drop_flat_sensors(cycles)
     rolled = rolling_features(base, window=window, chunk_rows=chunk_rows)
-    train = rolled.filter(F.col("subset") == "train")
-    labelled = label_cycle_rul(train, clip_at)
-    splits = split_units(train, val_fraction, seed)
-    train_rows = labelled.join(splits, "unit_number")
-    test = rolled.filter(F.col("subset") == "test")
-    # the truth match needs only the raw test units, not their features
+    # one small table per unit (last cycle, split, truth), joined once to the rolled rows
+    lengths = unit_lengths(cycles)
+    train_units = lengths.filter(F.col("subset") == "train").join(
+        split_units(cycles.filter(F.col("subset") == "train"), val_fraction, seed), "unit_number"
+    ).withColumn("_truth", F.lit(None).cast("int"))
     truth_by_unit = attach_rul_truth(cycles.filter(F.col("subset") == "test"), truth)
-    test_rows = last_rows(test).join(truth_by_unit.select("unit_number", "rul"), "unit_number").withColumn(
-        "split", F.lit("test")
-    )
+    test_units = lengths.filter(F.col("subset") == "test").join(
+        truth_by_unit.select("unit_number", F.col("rul").alias("_truth")), "unit_number"
+    ).withColumn("split", F.lit("test"))
+    units = train_units.unionByName(test_units)
+    joined = rolled.join(units, ["subset", "unit_number"])
+    kept = joined.filter((F.col("subset") == "train") | (F.col("time_in_cycles") == F.col("last_cycle")))
+    rul = F.when(F.col("subset") == "train", F.least(F.col("last_cycle") - F.col("time_in_cycles"), F.lit(clip_at))) \
+        .otherwise(F.col("_truth"))
+    out = kept.withColumn("rul", rul.cast("int"))
     cols = [*config.CYCLE_KEYS, "split", "rul", *config.BASE_FEATURES,
             *[f"{c}_roll_{s}" for c in config.BASE_FEATURES for s in ("mean", "std")]]
-    return train_rows.select(*cols).unionByName(test_rows.select(*cols))
+    return out.select(*cols)
