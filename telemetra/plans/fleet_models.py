@@ -61,6 +61,8 @@ def ensure_sequence_model(spark: SparkSession, data_dir: str) -> dict:
     train = windows.filter(F.col("split") == "train")
     if train.isEmpty():
         raise ValueError("no labelled training windows")
+    if train.agg(F.countDistinct("rul_days").alias("k")).first()["k"] < 2:
+        raise ValueError("remaining-life labels are constant; nothing to learn")
     stats = fit_sequence_scaling(train, len(config.SEQUENCE_FEATURES))
     scaled = sequence.design(apply_sequence_scaling(windows, stats))
     coefs = sequence.fit(scaled.filter(F.col("split") == "train"), "rul_days")
