@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra import config
-from telemetra.functions.columns import add_fractional_days, rul_category, whole_days, ntz_literal
+from telemetra.functions.columns import add_fractional_days, ntz_literal, rul_category, whole_days
+from telemetra.operators import series
 
 
 
@@ -21,10 +22,17 @@ def is_failure():
     return F.col("failure_type") != "unknown"
 
 
-def _gaps(history: DataFrame) -> DataFrame:
-    """Each record with the whole days since the vehicle's previous record (date order)."""
-    w = Window.partitionBy("vehicle_id").orderBy("date", "record_id")
-    return history.withColumn("_gap", whole_days(F.lag("date").over(w), F.col("date")))
+def _gaps(history: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Each record with the whole days since the vehicle's previous record (date order).
+
+    The previous record comes from a chunked series with a one-row halo, so a
+    vehicle's history is not gathered into one task.
+    """
+    numbered = series.number_rows(history, ["vehicle_id"], ["date", "record_id"], F.date_trunc("month", "date"), "_row")
+    rows = series.with_chunks(numbered, "_row", 1, chunk_rows)
+    w = series.chunk_window(["vehicle_id"], "_row")
+    with_gap = rows.withColumn("_gap", whole_days(F.lag("date").over(w), F.col("date")))
+    return series.drop_halo(with_gap).drop("_row")
 
 
 def asset_history(history: DataFrame) -> DataFrame:
@@ -104,30 +112,54 @@ def common_failures(history: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def maintenance_features(history: DataFrame, failure_types=config.FAILURE_TYPES) -> DataFrame:
-    """Running gap, count, mean gap, cost and failure counts per record, plus the critical flag."""
-    w = Window.partitionBy("vehicle_id").orderBy("date", "record_id")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    prev_cost = F.lag("repair_cost").over(w)
+def maintenance_features(
+    history: DataFrame, failure_types=config.FAILURE_TYPES, chunk_rows: int = series.DEFAULT_CHUNK_ROWS
+) -> DataFrame:
+    """Running gap, count, mean gap, cost and failure counts per record, plus the critical flag.
+
+    Records are numbered per vehicle (date, record_id) and cut into chunks; a
+    one-row halo gives each chunk its previous record, running sums inside a
+    chunk are completed by the totals of earlier chunks (a prefix sum over the
+    small per-chunk table), so no vehicle's history has to sit in one task.
+    """
+    key = ["vehicle_id"]
+    numbered = series.number_rows(history, key, ["date", "record_id"], F.date_trunc("month", "date"), "_row")
+    rows = series.with_chunks(numbered, "_row", 1, chunk_rows)
+    w = series.chunk_window(key, "_row")
     gap = F.coalesce(whole_days(F.lag("date").over(w), F.col("date")), F.lit(0)).cast("bigint")
-    with_gap = history.withColumn("days_since_last_maintenance", gap)
-    critical = history.groupBy("vehicle_id").agg(
-        F.max(F.when(F.col("severity") == "critical", 1).otherwise(0)).cast("int").alias("had_critical_failure")
-    )
-    out = with_gap.select(
-        "*",
-        F.row_number().over(w).cast("int").alias("maintenance_count"),
-        F.avg("days_since_last_maintenance").over(running).alias("avg_days_between_maintenance"),
-        F.sum("repair_cost").over(running).alias("cumulative_repair_cost"),
-        F.avg("repair_cost").over(running).alias("avg_repair_cost"),
+    prev_cost = F.lag("repair_cost").over(w)
+    trend = (
         F.when(prev_cost.isNull(), F.lit(0.0))
         .when((prev_cost == 0) & (F.col("repair_cost") == 0), F.lit(0.0))
         .otherwise(F.try_divide(F.col("repair_cost"), prev_cost) - 1.0)
-        .alias("cost_trend"),
-        *[
-            F.count_if(F.col("failure_type") == t).over(running).alias(f"failure_{t}_count")
-            for t in failure_types
-        ],
+    )
+    with_prev = rows.select("*", gap.alias("days_since_last_maintenance"), trend.alias("cost_trend"))
+    own = series.drop_halo(with_prev)
+    counted = {"_gap": F.col("days_since_last_maintenance").cast("double"), "_cost": F.col("repair_cost")}
+    counted.update({f"_n_{t}": (F.col("failure_type") == t).cast("bigint") for t in failure_types})
+    chunk = F.floor((F.col("_row") - 1) / chunk_rows)
+    tagged = own.withColumn("_chunk", chunk).select("*", *[v.alias(k) for k, v in counted.items()])
+    totals = tagged.groupBy("vehicle_id", "_chunk").agg(*[F.sum(k).alias(k) for k in counted])
+    before = Window.partitionBy("vehicle_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        F.col("vehicle_id").alias("_v"), F.col("_chunk").alias("_c"),
+        *[F.coalesce(F.sum(k).over(before), F.lit(0)).alias(f"_carry{k}") for k in counted],
+    )
+    joined = tagged.join(carry, (F.col("vehicle_id") == F.col("_v")) & (F.col("_chunk") == F.col("_c")))
+    running = Window.partitionBy("vehicle_id", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    total = {k: F.sum(k).over(running) + F.col(f"_carry{k}") for k in counted}
+    critical = history.groupBy("vehicle_id").agg(
+        F.max(F.when(F.col("severity") == "critical", 1).otherwise(0)).cast("int").alias("had_critical_failure")
+    )
+    out = joined.select(
+        *history.columns,
+        "days_since_last_maintenance",
+        F.col("_row").cast("int").alias("maintenance_count"),
+        (total["_gap"] / F.col("_row")).alias("avg_days_between_maintenance"),
+        total["_cost"].alias("cumulative_repair_cost"),
+        (total["_cost"] / F.col("_row")).alias("avg_repair_cost"),
+        "cost_trend",
+        *[total[f"_n_{t}"].cast("bigint").alias(f"failure_{t}_count") for t in failure_types],
     )
     return out.join(critical, "vehicle_id")
 

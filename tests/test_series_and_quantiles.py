@@ -126,3 +126,23 @@ def test_chunk_halo_copies_are_dropped(spark):
     # each of the four chunks passes its last three rows forward
     assert chunked.filter("_series_halo").count() == 4 * 3
     assert series.drop_halo(chunked).count() == 20
+
+
+def test_maintenance_features_do_not_depend_on_chunking(spark, odd_dir):
+    import os
+
+    from telemetra.operators.history import maintenance_features
+    from telemetra.sources.maintenance import normalise_records
+
+    history = normalise_records(spark.read.parquet(os.path.join(odd_dir, "maintenance_records.parquet")))[0]
+    cols = ["record_id", "days_since_last_maintenance", "maintenance_count", "avg_days_between_maintenance",
+            "cumulative_repair_cost", "cost_trend", "failure_tire_count"]
+    whole = sorted(maintenance_features(history).select(*cols).collect())
+    small = sorted(maintenance_features(history, chunk_rows=3).select(*cols).collect())
+    assert len(whole) == len(small) == history.count()
+    for a, b in zip(whole, small):
+        for c in cols:
+            if isinstance(a[c], float):
+                assert math.isclose(a[c], b[c], rel_tol=1e-9, abs_tol=1e-9), (c, a, b)
+            else:
+                assert a[c] == b[c], (c, a, b)
