@@ -115,25 +115,31 @@ CYCLE_STATE = "rows array<array<double>>"
 
 
 def _window_features_fn(features: list[str], window: int):
-    n = len(features)
+    from telemetra.operators.frames import moment_stats
+
     out_cols = ["unit_number", "time_in_cycles", *features, *[f"{c}_roll_{s}" for c in features for s in ("mean", "std")]]
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = [list(r) for r in state.get[0]] if state.exists else []
-        frames = [b for b in batches]
+        frames = list(batches)
         if not frames:
             return
         new = pd.concat(frames, ignore_index=True).sort_values("time_in_cycles")
-        rows = []
-        for rec in new.itertuples(index=False):
-            vals = [float(getattr(rec, c)) for c in features]
-            held = (held + [[float(rec.time_in_cycles), *vals]])[-window:]
-            arr = np.array([h[1:] for h in held])
-            mean = arr.mean(axis=0)
-            std = arr.std(axis=0, ddof=1) if len(arr) > 1 else np.zeros(n)
-            rows.append([key[0], int(rec.time_in_cycles), *vals, *[x for pair in zip(mean, std) for x in pair]])
-        state.update((held,))
-        yield pd.DataFrame(rows, columns=out_cols)
+        held = np.array(state.get[0], dtype=float).reshape(-1, len(features) + 1) if state.exists else np.empty((0, len(features) + 1))
+        fresh = np.column_stack([new["time_in_cycles"].to_numpy(dtype=float), new[features].to_numpy(dtype=float)])
+        series = np.vstack([held, fresh])
+        first_new = len(held)
+        out = {"unit_number": np.full(len(new), key[0], dtype="int64"),
+               "time_in_cycles": new["time_in_cycles"].to_numpy(dtype="int32")}
+        for j, c in enumerate(features):
+            x = series[:, j + 1]
+            mean, std, _, _ = moment_stats(x, window)
+            out[c] = x[first_new:]
+            out[f"{c}_roll_mean"] = mean[first_new:]
+            # a single row has no spread: 0
+            out[f"{c}_roll_std"] = np.nan_to_num(std[first_new:], nan=0.0)
+        kept = series[-(window - 1):] if window > 1 else series[:0]
+        state.update(([[float(v) for v in r] for r in kept],))
+        yield pd.DataFrame(out)[out_cols]
 
     return update
 

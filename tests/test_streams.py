@@ -62,3 +62,26 @@ def test_message_ingest_restart_has_no_duplicates(spark):
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert sorted(r["msg_offset"] for r in readings.collect()) == [i for i in range(1, 13) if i % 4]
     assert sorted(r["msg_offset"] for r in quarantine.collect()) == [4, 8, 12]
+
+
+def test_streamed_cycle_features_equal_the_batch_features(spark, small_dir):
+    import math
+
+    from telemetra import config
+    from telemetra.operators import cycles as ops
+
+    src = os.path.join(small_dir, "engine_cycles.parquet")
+    schema = spark.read.parquet(src).schema
+    out = tempfile.mkdtemp(prefix="cyclefeat-")
+    stream = jobs.table_stream(spark, src, schema).filter(F.col("subset") == "test")
+    jobs.run_available(jobs.cycle_feature_stream(stream), os.path.join(out, "_cp"),
+                       jobs._batch_writer(out, lambda b: {"rows": b}))
+    got = {(r["unit_number"], r["time_in_cycles"]): r for r in spark.read.parquet(os.path.join(out, "rows")).collect()}
+    test = spark.read.parquet(src).filter(F.col("subset") == "test")
+    want = ops.rolling_features(ops.drop_flat_sensors(test)).collect()
+    assert len(got) == len(want)
+    for w in want:
+        g = got[(w["unit_number"], w["time_in_cycles"])]
+        for c in config.BASE_FEATURES:
+            for s in ("mean", "std"):
+                assert math.isclose(g[f"{c}_roll_{s}"], w[f"{c}_roll_{s}"], rel_tol=1e-9, abs_tol=1e-9)
