@@ -84,6 +84,8 @@ class _States:
 def _bytes(op, arg, fold: bool) -> frozenset[int]:
     if op is codes.LITERAL:
         found = {arg}
+    elif op is codes.NOT_LITERAL:
+        found = set(range(128)) - {arg}
     elif op is codes.IN:
         found = set()
         for kind, value in arg:

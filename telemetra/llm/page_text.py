@@ -90,6 +90,11 @@ LABELLED = """
 12 0 40 .2 30 0 0 0 1
 30 0 1 1 1 1 0 0 1
 1 1 0 0 1 1 0 0 0
+1 1 32 0 1 1 0 0 0
+1 1 45 0 2 1 0 0 0
+2 1 60 .1 0 0 0 0 0
+1 1 0 0 40 0 0 0 0
+2 1 1 1 35 0 0 0 0
 2 1 1 1 3 1 0 0 0
 3 1 2 1 2 0 0 0 0
 14 .9 20 0 30 0 0 0 0

@@ -89,7 +89,7 @@ def base_spans(text: Column) -> Column:
 
 
 def _mentions(text: Column, spans: Column) -> Column:
-    """For every span the entity, the words near it with their positions, and a key of the whole context."""
+    """For every span the entity and the words near it with their positions."""
 
     def side(start: Column, length: Column) -> Column:
         near = _located(F.substring(text, start + 1, length), TERM_PATTERN)
@@ -105,12 +105,7 @@ def _mentions(text: Column, spans: Column) -> Column:
         left = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
         words = F.concat(side(left, s["start"] - left), side(s["end"], F.lit(CONTEXT_CHARS)))
         entity = F.lower(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
-        return let(
-            words,
-            lambda w: F.struct(
-                entity.alias("entity"), w.alias("words"), F.array_min(F.transform(w, lambda x: F.xxhash64(x["term"]))).alias("context")
-            ),
-        )
+        return F.struct(entity.alias("entity"), words.alias("words"))
 
     return F.transform(spans, mention)
 
@@ -118,8 +113,11 @@ def _mentions(text: Column, spans: Column) -> Column:
 def _revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of ``entity`` and ``term`` whose disclosure exceeds the threshold, from counts over all documents."""
     near = found.select("at", F.explode("mentions").alias("m")).select(
-        "at", "m.entity", "m.context", F.explode(F.array_distinct("m.words.term")).alias("term")
+        "at", "m.entity", F.col("m.words.term").alias("terms"), F.explode(F.array_distinct("m.words.term")).alias("term")
     )
+    # The two smallest hashes of the other words stand for the context; texts that differ in few words share them.
+    others = F.transform(F.array_remove(F.array_distinct("terms"), F.col("term")), lambda w: F.xxhash64(w))
+    near = near.select("at", "entity", "term", F.slice(F.sort_array(others), 1, 2).alias("context"))
     per_context = near.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).cast("double").alias("n"))
     # Copies share a context key; the inverse Simpson index counts contexts by how evenly mentions spread over them.
     pairs = per_context.groupBy("entity", "term").agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("contexts"))
