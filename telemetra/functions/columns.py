@@ -88,3 +88,10 @@ def in_range(c: str, low: float | None, high: float | None) -> Column:
 def ntz_literal(moment) -> Column:
     """A zone-free timestamp literal from a datetime, independent of the session time zone."""
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """Parse text that is exactly one JSON object; null for anything else, also for text after the object."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", strict)
+    return F.when(F.ltrim(text).startswith("{") & (F.size(parsed) == 1), parsed[0])

@@ -101,7 +101,7 @@ def registry_snapshot(changes: DataFrame) -> DataFrame:
         live.select("vehicle_id", F.col("_last.change_id").alias("_reg_id")), "vehicle_id"
     ).filter(F.col("change_id") > F.col("_reg_id"))
     upd = updates.groupBy("vehicle_id").agg(
-        F.max("changed_at").alias("_upd_at"),
+        F.max_by("changed_at", "change_id").alias("_upd_at"),
         F.max("change_id").alias("_upd_id"),
         *[F.max_by(a, F.when(F.col(a).isNotNull(), F.col("change_id"))).alias(f"_u_{a}") for a in ATTRIBUTES],
     )

@@ -250,7 +250,7 @@ def operational_features(logs: DataFrame, event_types=config.EVENT_TYPES) -> Dat
         F.sum("duration_seconds").alias("total_duration"),
     )
     joined = day.join(daily, ["vehicle_id", "log_date"], "left")
-    return joined.withColumn("fuel_efficiency", F.col("fuel_consumption") / (F.col("speed") + 1.0))
+    return joined.withColumn("fuel_efficiency", F.try_divide(F.col("fuel_consumption"), F.col("speed") + 1.0))
 
 
 def next_failure_dates(readings: DataFrame, history: DataFrame) -> DataFrame:

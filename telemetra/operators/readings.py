@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra import config
@@ -264,3 +264,44 @@ def sliding_sequences(
     return grouped.filter((F.size("_s") == length) & (F.col("_last") == F.col("end_row"))).select(
         "vehicle_id", "end_row", "end_ingest_seq", F.transform("_s", lambda e: e["x"]).alias("sequence")
     )
+
+
+def latest_window_features(readings: DataFrame, window: int = 10) -> DataFrame:
+    """One scoring row per vehicle: its last reading, and mean and sample deviation of its last ``window`` readings."""
+    latest = Window.partitionBy("vehicle_id").orderBy(F.col("timestamp").desc(), F.col("ingest_seq").desc())
+    recent = readings.withColumn("_pos", F.row_number().over(latest)).filter(F.col("_pos") <= window)
+    columns = [c for c in config.READING_NUMERIC if c in readings.columns]
+
+    def last(c: str) -> Column:
+        return F.max(F.when(F.col("_pos") == 1, F.col(c)))
+
+    def spread(c: str) -> Column:
+        return F.when(F.count(F.lit(1)) == 1, F.lit(0.0)).when(F.count(c) > 1, F.stddev_samp(c))
+
+    return recent.groupBy("vehicle_id").agg(
+        last("ingest_seq").alias("last_ingest_seq"), last("timestamp").alias("last_timestamp"),
+        F.count(F.lit(1)).cast("int").alias("window_rows"), *[last(c).cast("double").alias(c) for c in columns],
+        *[f for c in columns for f in (F.avg(c).alias(f"{c}_roll_mean"), spread(c).alias(f"{c}_roll_std"))],
+    )
+
+
+def days_since_maintenance(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """Each reading's last maintenance date of the same vehicle, and the whole days since.
+
+    Readings and maintenance dates meet per vehicle and day; a small table with one
+    row per vehicle and day of maintenance carries earlier dates forward, so that no
+    task holds all readings of one vehicle.
+    """
+    dates = history.filter("vehicle_id is not null and date is not null").select("vehicle_id", F.col("date").alias("at")).distinct()
+    events = readings.select("vehicle_id", F.col("timestamp").alias("at"), "ingest_seq").unionByName(dates, allowMissingColumns=True)
+    events = events.withColumns({"day": F.to_date("at"), "serviced": F.when(F.col("ingest_seq").isNull(), F.col("at"))})
+    days = events.groupBy("vehicle_id", "day").agg(F.max("serviced").alias("last"))
+    before = Window.partitionBy("vehicle_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.select("vehicle_id", "day", F.max("last").over(before).alias("earlier"))
+    so_far = Window.partitionBy("vehicle_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = events.withColumn("same_day", F.max("serviced").over(so_far)).filter("ingest_seq is not null")
+    last = F.coalesce("same_day", "earlier")
+    elapsed = F.timestamp_diff("MICROSECOND", last, F.col("at"))
+    return placed.join(earlier, ["vehicle_id", "day"]).select(
+        "ingest_seq", "vehicle_id", last.alias("last_maintenance_date"), F.floor(elapsed / 86_400_000_000).cast("bigint").alias("days_since_maintenance")
+    )

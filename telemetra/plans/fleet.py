@@ -366,3 +366,13 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = scaling.fit_preprocessing(logs, exclude=keep)
     path = scaling.save_preprocessing(tables, run_path(spark, "preprocessing"))
     return scaling.apply_preprocessing(logs, scaling.load_preprocessing(spark, path))
+
+
+def latest_window_features(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
+    """Each vehicle's last reading with the mean and spread of its last ten, as scoring input."""
+    return rd.latest_window_features(_series(spark, data_dir), window)
+
+
+def days_since_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole days from each reading back to its vehicle's last maintenance."""
+    return rd.days_since_maintenance(_readings(spark, data_dir), _history(spark, data_dir))

@@ -1,4 +1,4 @@
-WITH l AS (SELECT source_file, line_no, trim(line) AS t FROM log_lines WHERE trim(line) <> ''),
+WITH l AS (SELECT source_file, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM log_lines WHERE regexp_matches(line, '\S')),
 m AS (SELECT source_file, line_no, regexp_extract(t, '^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\] ([A-Za-z0-9_-]+):? (\w+): (\{.*\})$', ['ts', 'vid', 'ev', 'body']) AS g
       FROM l WHERE regexp_full_match(t, '^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\] ([A-Za-z0-9_-]+):? (\w+): (\{.*\})$')),
 p AS (SELECT source_file, line_no, g.vid AS vehicle_id, try_strptime(g.ts, '%Y-%m-%d %H:%M:%S') AS timestamp, g.ev AS event_type, g.body AS body FROM m)

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra import config
-from telemetra.functions.columns import in_range, nan_to_null
+from telemetra.functions.columns import in_range, json_object, nan_to_null
+
+#: How a number may be written in a payload, quoted or not.
+NUMBER_PATTERN = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 NUMERIC = [c for c in config.READING_NUMERIC if c != "rpm"]
 TIMESTAMP_PATTERNS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"]
@@ -61,7 +64,7 @@ def decode_sensor_payloads(messages: DataFrame, payload: str = "payload") -> Dat
     range-checked.  Works unchanged on a stream.
     """
     body = F.col(payload)
-    obj = F.from_json(body, "map<string,string>")
+    obj = json_object(body, "map<string,string>")
     keys = F.map_keys(obj)
     tire_raw = F.try_element_at(obj, F.lit("tire_pressure"))
     tires = F.from_json(tire_raw, "array<double>")
@@ -70,11 +73,12 @@ def decode_sensor_payloads(messages: DataFrame, payload: str = "payload") -> Dat
     ) & F.trim(tire_raw).startswith("[")
 
     def num(k: str) -> Column:
-        return F.try_element_at(obj, F.lit(k)).try_cast("double")
+        raw = F.try_element_at(obj, F.lit(k))
+        return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
 
     cols = {
         "vehicle_id": F.try_element_at(obj, F.lit("vehicle_id")),
-        "timestamp": parse_timestamp(F.try_element_at(obj, F.lit("timestamp"))),
+        "timestamp": parse_timestamp(F.regexp_replace(F.try_element_at(obj, F.lit("timestamp")), r"(\.[0-9]{6})[0-9]+", "$1")),
         **{c: num(c) for c in config.READING_NUMERIC if c != "rpm"},
         "rpm": F.when(F.abs(num("rpm")) < 2147483648.0, num("rpm").cast("int")),
         "tire_pressure": F.when(tire_ok, tires),

@@ -19,6 +19,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from telemetra import config
 from telemetra.sources.sensors import decode_sensor_payloads
+from telemetra.workspace import is_folder
+
+#: Landed files that one micro-batch reads at most.
+FILES_PER_BATCH = 1000
 
 READING_OUT = ["msg_offset", *config.READING_COLUMNS]
 
@@ -47,8 +51,8 @@ def run_available(stream: DataFrame, checkpoint: str, sink, mode: str = "append"
 def table_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     """A file stream over a landed Parquet table: a folder, or a single file named by its path."""
     folder, name = os.path.split(source.rstrip("/"))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if name.endswith(".parquet") and not os.path.isdir(source):
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    if name.endswith(".parquet") and not is_folder(spark, source):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -43,15 +44,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def _base(spark: SparkSession) -> str:
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+    """The configured folder itself; Spark's checkpoints go to a new folder below it in every session."""
+    own = checkpoint_root(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_OWN_ROOT_KEY, None) or own
+    return re.sub("^file:/+", "/", root).rstrip("/")
 
 
-def dataset_tag(data_dir: str) -> str:
-    """A short stable tag that separates outputs derived from different data folders."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def dataset_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short tag of a data folder and of what it holds now: names, sizes and times of its tables."""
+    hpath, fs = _file_system(spark, data_dir)
+    tables = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath))
+    return hashlib.sha1(repr((str(fs.makeQualified(hpath)), tables)).encode()).hexdigest()[:12]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the file system that holds it."""
+    hpath, fs = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def run_path(spark: SparkSession, job: str) -> str:
@@ -61,14 +75,12 @@ def run_path(spark: SparkSession, job: str) -> str:
 
 def model_path(spark: SparkSession, data_dir: str, model: str) -> str:
     """Stable home of a model trained on a data folder, shared by training and scoring jobs."""
-    return os.path.join(_base(spark), "telemetra", "models", dataset_tag(data_dir), model)
+    return os.path.join(_base(spark), "telemetra", "models", dataset_tag(spark, data_dir), model)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 

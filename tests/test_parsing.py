@@ -107,3 +107,13 @@ def test_text_log_files(spark, tmp_path):
     got = sorted((r["source_file"].rsplit("/", 1)[-1], r["line_no"], r["vehicle_id"]) for r in good.collect())
     assert got == [("a.log", 1, "VEH-1"), ("a.log", 4, "VEH-1"), ("b.log", 2, "VEH-2")]
     assert [(r["source_file"].rsplit("/", 1)[-1], r["line_no"]) for r in bad.collect()] == [("b.log", 1)]
+
+
+def test_log_lines_with_tabs_quotes_and_trailing_text(spark):
+    """Made-up lines: padding is ignored, a body must be exactly one JSON object."""
+    start = "[2025-03-01 10:00:00] VEH-0000001 stop: "
+    lines = [start + '{"speed": 1.0}\t', "\t" + start + '{"speed": 2.0}\r', start + "{'speed': 3.0}", start + '{"speed": 4.0} junk}', " \t "]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "source_file string, line_no bigint, line string")
+    good, bad = parse_log_lines(df)
+    assert sorted((r["line_no"], r["speed"]) for r in good.collect()) == [(0, 1.0), (1, 2.0)]
+    assert sorted(r["line_no"] for r in bad.collect()) == [2, 3]

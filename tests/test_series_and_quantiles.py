@@ -146,3 +146,12 @@ def test_maintenance_features_do_not_depend_on_chunking(spark, odd_dir):
                 assert math.isclose(a[c], b[c], rel_tol=1e-9, abs_tol=1e-9), (c, a, b)
             else:
                 assert a[c] == b[c], (c, a, b)
+
+
+def test_exact_quantiles_with_one_value_in_most_rows(spark):
+    """A value that fills most of a column is named without collecting its copies."""
+    values = [7.0] * 900 + [float(i) for i in range(100)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    probs = (0.0, 0.02, 0.5, 0.97, 1.0)
+    got = exact_quantiles(df, ["x"], probs, accuracy=50, collect_limit=5)["x"]
+    assert [got[p] for p in probs] == pytest.approx(list(np.quantile(values, probs)))
