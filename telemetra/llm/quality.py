@@ -173,19 +173,25 @@ def apply_rules(docs: DataFrame, text: str = "text", lang: str = "lang", source:
     verdicts, so that no copy of the texts is written or shuffled in between.
     """
     measured = measure(docs, text)
-    return judge(measured, thresholds(measured, lang, source), lang, source)
+    measures = written(measured.select(F.col(lang).alias("lang"), F.col(source).alias("source"), "_quality"), "quality-measures")
+    return judge(measured, thresholds(measures), lang, source)
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """Join measured rows with their group's limits and add the verdict ``kept``."""
+    """Join measured rows with their group's limits and add the verdict ``kept``.
+
+    The verdict is one comparison of a count that can't be null, not a conjunction:
+    a filter on it then stays above the join, where the measures are columns.  The
+    parts of a conjunction, and null checks, would measure every text again below it.
+    """
     joined = measured.join(
         limits, measured[lang].eqNullSafe(limits["lang_key"]) & measured[source].eqNullSafe(limits["source_key"]), "left"
     )
-    inside = F.lit(True)
+    failures = F.coalesce(F.col("_quality.base_failed"), F.lit(True)).cast("int")
     for m in MEASURES:
         value, limit = F.col(f"_quality.{m}"), F.col(f"limits.{m}")
-        inside = inside & F.coalesce((value >= limit["low"]) & (value <= limit["high"]), F.lit(True))
-    kept = ~F.col("_quality.base_failed") & inside
+        failures = failures + F.coalesce((value < limit["low"]) | (value > limit["high"]), F.lit(False)).cast("int")
+    kept = failures == 0
     return joined.select(*[measured[c] for c in measured.columns if c != "_quality"], F.col("_quality").withField("kept", kept).alias("_quality"))
 
 
