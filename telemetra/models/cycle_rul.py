@@ -22,6 +22,9 @@ from telemetra import config
 from telemetra.functions.columns import asymmetric_penalty, clip, cycle_urgency
 from telemetra.models.store import is_saved, load_metadata, save_metadata
 
+#: Boosting rounds between two checkpoints of the running predictions; writing them takes as long as several rounds on small data.
+CHECKPOINT_ROUNDS = 50
+
 
 @dataclass
 class BoostParams:
@@ -41,15 +44,13 @@ def _regressor(p: BoostParams, rounds: int) -> GBTRegressor:
         featuresCol="features", labelCol="label", predictionCol="prediction", lossType="squared",
         maxIter=rounds, maxDepth=p.max_depth, stepSize=p.step_size, subsamplingRate=p.subsampling_rate,
         featureSubsetStrategy=str(p.feature_fraction), minInstancesPerNode=p.min_instances, seed=p.seed,
-        maxBins=64,
+        maxBins=64, checkpointInterval=CHECKPOINT_ROUNDS,
     )
 
 
 def training_partitions(df: DataFrame, rows_per_partition: int = 100_000) -> int:
-    """Partitions for an iterative fit: enough for the data, few enough that per-task overhead stays small."""
-    n = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores * 4, -(-n // rows_per_partition)))
+    """Partitions for an iterative fit, by the number of rows alone, so that sampling doesn't depend on the cluster."""
+    return max(1, -(-df.count() // rows_per_partition))
 
 
 def best_round(errors: list[float], patience: int) -> int:

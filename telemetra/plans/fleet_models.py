@@ -359,12 +359,14 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, folds: int = 5
     data = data.withColumn("fold", ((F.row_number().over(w) - 1) % folds + 1).cast("int")).cache()
     jobs = [(name, k) for name in classifier.CANDIDATES for k in range(1, folds + 1)]
 
+    train = {k: classifier.for_fitting(data.filter(F.col("fold") != k)) for k in range(1, folds + 1)}
+
     def run(job):
         name, k = job
         held = data.filter(F.col("fold") == k)
         if held.isEmpty():
             return (name, k, 0, None, None)
-        model = classifier.fit_candidate(name, data.filter(F.col("fold") != k), len(classes))
+        model = classifier.fit_candidate(name, train[k], len(classes))
         pred = classifier.class_probabilities(name, model, held).select(
             F.lit("m").alias("model_name"), F.col("label").alias("actual"), F.col("_pred").alias("predicted"))
         from telemetra.operators.metrics import classification_metrics
@@ -375,7 +377,8 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, folds: int = 5
     # independent fits: run them as concurrent Spark jobs
     with ThreadPoolExecutor(max_workers=8) as pool:
         rows = list(pool.map(run, jobs))
-    data.unpersist()
+    for df in (data, *train.values()):
+        df.unpersist()
     out = spark.createDataFrame(rows, "candidate string, fold int, held_out bigint, accuracy double, weighted_f1 double")
     out.groupBy("candidate").agg(
         F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("std_accuracy"),
@@ -435,7 +438,10 @@ def persist_models(spark: SparkSession, data_dir: str) -> DataFrame:
     from telemetra.plans.engine_models import ensure_cycle_model
 
     rows = []
-    cyc_model, cyc_meta = ensure_cycle_model(spark, data_dir)
+    # Models that aren't saved yet are fitted side by side: small fits leave most of the cores idle.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        fits = [pool.submit(fit, spark, data_dir) for fit in (ensure_cycle_model, ensure_classifiers, ensure_reconstruction_model)]
+        (cyc_model, cyc_meta), cls, rec = [fit.result() for fit in fits]
     from telemetra.operators import cycles as ops
 
     test = ops.rolling_features(ops.drop_flat_sensors(read_table(spark, data_dir, "engine_cycles")))
@@ -447,7 +453,6 @@ def persist_models(spark: SparkSession, data_dir: str) -> DataFrame:
     same = a.join(b, config.CYCLE_KEYS).filter(~F.col("a").eqNullSafe(F.col("b"))).isEmpty()
     rows.append(("cycle_rul_gbt", cyc_meta["feature_names"], json.dumps(cyc_meta["parameters"], sort_keys=True), same))
 
-    cls = ensure_classifiers(spark, data_dir)
     name = cls["selected"]
     model = _load(spark, data_dir, cls, name)
     classifier.save_candidate(name, model, f"{path}/classifier")
@@ -458,7 +463,6 @@ def persist_models(spark: SparkSession, data_dir: str) -> DataFrame:
     same = p1.join(p2, "record_id").filter(~F.col("a").eqNullSafe(F.col("b"))).isEmpty()
     rows.append((f"failure_{name}", cls["feature_names"], json.dumps(cls["parameters"][name], sort_keys=True), same))
 
-    rec = ensure_reconstruction_model(spark, data_dir)
     save_metadata(spark, f"{path}/reconstruction", rec)
     rec2 = load_metadata(spark, f"{path}/reconstruction")
     filled = _filled(spark, data_dir, rec)

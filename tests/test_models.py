@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from telemetra.models import isolation, sequence
+from telemetra.models import classifier, isolation, sequence
 from telemetra.models.cycle_rul import best_round
 
 
@@ -50,3 +50,13 @@ def test_isolation_forest_isolates_planted_outliers(spark):
     scored = isolation.score(df, ["a", "b"], nodes, nodes.attrs["sample_size"], ["ingest_seq"])
     top = [r["ingest_seq"] for r in scored.orderBy(F.col("raw_score").desc()).limit(5).collect()]
     assert set(top) == {1000, 1001, 1002, 1003, 1004}
+
+
+def test_boosted_classes_separate_planted_groups(spark):
+    rows = [(f"R{i}", "abc"[i % 3], *[float(i % 3)] * len(classifier.FEATURES)) for i in range(60)]
+    df = spark.createDataFrame(rows, ["record_id", "kind", *classifier.FEATURES])
+    data, classes = classifier.prepared(df, "kind")
+    models = classifier.OneVsRestBoosting.fit(classifier.for_fitting(data), len(classes), rounds=2)
+    scored = classifier.class_probabilities("gradient_boosting", models, data)
+    assert classifier.accuracy(scored) == 1.0
+    assert all(abs(sum(r["_probs"]) - 1) < 1e-9 for r in scored.select("_probs").collect())
