@@ -1,9 +1,8 @@
 """Isolation forest trained and applied as Spark jobs (Liu, Ting and Zhou, 2008).
 
-Training: every tree gets ``sample_size`` rows chosen by a seeded hash per
-(tree, row) from a Bernoulli pre-sample, so the candidate set is bounded
-independently of the table size; trees are grown in parallel, one group per
-tree, with ``applyInPandas``.  Scoring: the forest (at most trees x
+Training: every tree draws its own ``sample_size`` rows from the whole table by
+a seeded hash of tree and row, so the forest doesn't depend on partitioning;
+trees are grown in parallel, one group per tree, with ``applyInPandas``.  Scoring: the forest (at most trees x
 (2 * sample_size - 1) nodes) is broadcast into ``mapInPandas``, which walks
 each batch of rows down every tree with NumPy.
 """
@@ -63,13 +62,17 @@ def train(data: DataFrame, features: list[str], trees: int = 100, sample_size: i
           key: str = "ingest_seq") -> pd.DataFrame:
     """Grow the forest; returns its node table (bounded size) as pandas."""
     n = data.count()
-    frac = min(1.0, 4.0 * sample_size / max(n, 1))
-    pre = data.filter(F.rand(seed) < frac) if frac < 1.0 else data
-    cand = pre.select(key, F.array(*[F.col(c).cast("double") for c in features]).alias("x")).withColumn(
-        "tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
-    )
-    ranked = cand.withColumn("_h", F.xxhash64(F.lit(seed), "tree", key)).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("tree").orderBy("_h", key))
+    # Each tree gets about twice the rows it needs and keeps those with the smallest hashes.
+    share = min(1.0, 2.0 * sample_size / max(n, 1))
+
+    def draw(tree):
+        return F.pmod(F.xxhash64(F.lit(seed), tree, F.col(key)), F.lit(1 << 31))
+
+    drawn = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: draw(t) < share * (1 << 31))
+    ranked = data.select(
+        key, F.array(*[F.col(c).cast("double") for c in features]).alias("x"), F.explode(drawn).alias("tree")
+    ).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("tree").orderBy(draw(F.col("tree")), key))
     ).filter(F.col("_r") <= sample_size)
     limit = int(math.ceil(math.log2(sample_size)))
 

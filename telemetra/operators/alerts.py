@@ -14,7 +14,8 @@ from telemetra import config
 from telemetra.functions.columns import ntz_literal
 
 
-BROADCAST_SUBSCRIBERS = 100_000
+#: Subscribers to all vehicles that travel together in one row, about.
+SUBSCRIBER_BLOCK = 10_000
 
 
 def route_alerts(alerts: DataFrame, subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -22,25 +23,22 @@ def route_alerts(alerts: DataFrame, subscriptions: DataFrame) -> tuple[DataFrame
 
     Returns ``(deliveries, per_alert)`` where per_alert counts messages and
     distinct subscribers.  The per-vehicle side is an equi-join.  Every alert
-    goes to every all-vehicle subscriber, so that side is a product by
-    definition: when the subscriber list is at most ``BROADCAST_SUBSCRIBERS``
-    (counted first) it travels as one broadcast row and is exploded per alert;
-    a larger list is joined as a distributed product.
+    goes to every all-vehicle subscriber: those are gathered in blocks of about
+    ``SUBSCRIBER_BLOCK``, and each alert meets each block by its number.
     """
     subs = subscriptions.select("subscriber_id", "vehicle_id").distinct()
     per_vehicle = alerts.select("alert_id", "vehicle_id").join(
         subs.filter(F.col("vehicle_id").isNotNull()), "vehicle_id"
     ).select("alert_id", "subscriber_id", F.lit("vehicle").alias("channel"))
     everyone = subs.filter(F.col("vehicle_id").isNull()).select("subscriber_id").distinct()
-    if everyone.count() <= BROADCAST_SUBSCRIBERS:
-        listed = everyone.agg(F.collect_list("subscriber_id").alias("_ids"))
-        to_all = alerts.select("alert_id").crossJoin(F.broadcast(listed)).select(
-            "alert_id", F.explode("_ids").alias("subscriber_id"), F.lit("all").alias("channel")
-        )
-    else:
-        to_all = alerts.select("alert_id").crossJoin(everyone).select(
-            "alert_id", "subscriber_id", F.lit("all").alias("channel")
-        )
+    blocks = max(1, -(-everyone.count() // SUBSCRIBER_BLOCK))
+    listed = everyone.groupBy(F.pmod(F.xxhash64("subscriber_id"), F.lit(blocks)).alias("_block")).agg(
+        F.collect_list("subscriber_id").alias("_ids")
+    )
+    numbered = alerts.select("alert_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("_block"))
+    to_all = numbered.join(listed, "_block").select(
+        "alert_id", F.explode("_ids").alias("subscriber_id"), F.lit("all").alias("channel")
+    )
     deliveries = per_vehicle.unionByName(to_all)
     per_alert = deliveries.groupBy("alert_id").agg(
         F.count(F.lit(1)).alias("messages_sent"), F.countDistinct("subscriber_id").alias("subscribers_reached")

@@ -40,10 +40,10 @@ def drop_redelivered(readings: DataFrame) -> DataFrame:
     whole reading rather than the vehicle.
     """
     data = [c for c in readings.columns if c not in ARRIVAL_COLUMNS]
-    first = readings.groupBy(*data).agg(
-        F.min_by(F.struct("received_at", "ingest_seq"), "ingest_seq").alias("_first")
+    # Two fixed-width aggregates, unlike one over a struct, let Spark aggregate by hashing instead of sorting.
+    return readings.groupBy(*data).agg(
+        F.min_by("received_at", "ingest_seq").alias("received_at"), F.min("ingest_seq").alias("ingest_seq")
     )
-    return first.select(*data, "_first.received_at", "_first.ingest_seq")
 
 
 def series_readings(readings: DataFrame) -> DataFrame:

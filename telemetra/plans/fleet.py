@@ -363,7 +363,7 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     logs = read_table(spark, data_dir, "operational_logs").drop("location")
     keep = ["vehicle_id", "timestamp"]
-    tables = scaling.fit_preprocessing(logs, exclude=keep)
+    tables = scaling.fit_preprocessing(logs, ["event_type", "weather_condition", "road_condition"], exclude=keep)
     path = scaling.save_preprocessing(tables, run_path(spark, "preprocessing"))
     return scaling.apply_preprocessing(logs, scaling.load_preprocessing(spark, path))
 

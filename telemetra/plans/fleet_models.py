@@ -257,7 +257,7 @@ def ensure_classifiers(spark: SparkSession, data_dir: str, target: str = "failur
 
 def _load(spark, data_dir, meta, name):
     path = model_path(spark, data_dir, f"classifier_{meta['target']}")
-    return classifier.load_candidate(name, f"{path}/{name}", len(meta["classes"]))
+    return classifier.load_candidate(name, f"{path}/{name}")
 
 
 def train_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,7 +456,7 @@ def persist_models(spark: SparkSession, data_dir: str) -> DataFrame:
     name = cls["selected"]
     model = _load(spark, data_dir, cls, name)
     classifier.save_candidate(name, model, f"{path}/classifier")
-    reloaded = classifier.load_candidate(name, f"{path}/classifier", len(cls["classes"]))
+    reloaded = classifier.load_candidate(name, f"{path}/classifier")
     data, _ = classifier.prepared(_training_set(spark, data_dir), "failure_type")
     p1 = classifier.class_probabilities(name, model, data).select("record_id", F.col("_probs").alias("a"))
     p2 = classifier.class_probabilities(name, reloaded, data).select("record_id", F.col("_probs").alias("b"))

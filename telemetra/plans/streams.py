@@ -58,7 +58,7 @@ def stream_rul_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         stream = jobs.table_stream(spark, src, schema).filter(F.col("subset") == "test")
         feats = jobs.cycle_feature_stream(stream)
         jobs.run_available(feats, f"{out}/_checkpoint", jobs._batch_writer(out, score))
-    return spark.read.parquet(f"{out}/scores").drop("batch")
+    return jobs.latest_versions(spark.read.parquet(f"{out}/scores"), ["unit_number", "time_in_cycles"])
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,12 @@ def recent_buffer_stream(readings: DataFrame, size: int = 1000) -> DataFrame:
     )
 
 
+def latest_versions(emitted: DataFrame, key: list[str]) -> DataFrame:
+    """Each row as the last batch that emitted it wrote it."""
+    values = [c for c in emitted.columns if c not in (*key, "batch")]
+    return emitted.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("_last")).select(*key, "_last.*")
+
+
 def latest_buffers(emitted: DataFrame) -> DataFrame:
     """The final buffer of each vehicle: its rows from the last batch that emitted it."""
     last = emitted.groupBy("vehicle_id").agg(F.max("batch").alias("batch"))
@@ -127,22 +133,24 @@ def _window_features_fn(features: list[str], window: int):
         frames = list(batches)
         if not frames:
             return
-        new = pd.concat(frames, ignore_index=True).sort_values("time_in_cycles")
+        new = pd.concat(frames, ignore_index=True)
         held = np.array(state.get[0], dtype=float).reshape(-1, len(features) + 1) if state.exists else np.empty((0, len(features) + 1))
         fresh = np.column_stack([new["time_in_cycles"].to_numpy(dtype=float), new[features].to_numpy(dtype=float)])
         series = np.vstack([held, fresh])
-        first_new = len(held)
-        out = {"unit_number": np.full(len(new), key[0], dtype="int64"),
-               "time_in_cycles": new["time_in_cycles"].to_numpy(dtype="int32")}
+        order = np.argsort(series[:, 0], kind="stable")
+        series, arrived = series[order], order >= len(held)
+        # every row whose window holds an arrival, so a late cycle also corrects the rows after it
+        changed = np.convolve(arrived, np.ones(window))[:len(series)] > 0.5
+        out = {"unit_number": np.full(changed.sum(), key[0], dtype="int64"),
+               "time_in_cycles": series[changed, 0].astype("int32")}
         for j, c in enumerate(features):
             x = series[:, j + 1]
             mean, std, _, _ = moment_stats(x, window)
-            out[c] = x[first_new:]
-            out[f"{c}_roll_mean"] = mean[first_new:]
+            out[c] = x[changed]
+            out[f"{c}_roll_mean"] = mean[changed]
             # a single row has no spread: 0
-            out[f"{c}_roll_std"] = np.nan_to_num(std[first_new:], nan=0.0)
-        kept = series[-(window - 1):] if window > 1 else series[:0]
-        state.update(([[float(v) for v in r] for r in kept],))
+            out[f"{c}_roll_std"] = np.nan_to_num(std[changed], nan=0.0)
+        state.update((series.tolist(),))
         yield pd.DataFrame(out)[out_cols]
 
     return update
@@ -150,7 +158,11 @@ def _window_features_fn(features: list[str], window: int):
 
 def cycle_feature_stream(cycles: DataFrame, features: list[str] = config.BASE_FEATURES,
                          window: int = config.ROLL_WINDOW) -> DataFrame:
-    """Each arriving cycle row with the mean and sample std of its unit's last ``window`` rows."""
+    """Each arriving cycle row with the mean and sample std of its unit's last ``window`` rows.
+
+    The state holds a unit's cycles so far, which its service life bounds. When a cycle arrives after
+    its successors, their rows are emitted again; ``latest_versions`` keeps the last of each.
+    """
     schema = ", ".join(["unit_number bigint", "time_in_cycles int", *[f"{c} double" for c in features],
                         *[f"{c}_roll_{s} double" for c in features for s in ("mean", "std")]])
     return cycles.select("unit_number", "time_in_cycles", *features).groupBy("unit_number").applyInPandasWithState(

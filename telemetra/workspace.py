@@ -36,7 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    # Only a session without the setting (a local run or a test) gets its own folder.
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="telemetra-")
     spark.conf.set(_OWN_ROOT_KEY, local)
     sc.setCheckpointDir(local)

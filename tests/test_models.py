@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from telemetra.models import classifier, isolation, sequence
+from telemetra.models import boosting, classifier, isolation, sequence
 from telemetra.models.cycle_rul import best_round
 
 
@@ -56,7 +56,24 @@ def test_boosted_classes_separate_planted_groups(spark):
     rows = [(f"R{i}", "abc"[i % 3], *[float(i % 3)] * len(classifier.FEATURES)) for i in range(60)]
     df = spark.createDataFrame(rows, ["record_id", "kind", *classifier.FEATURES])
     data, classes = classifier.prepared(df, "kind")
-    models = classifier.OneVsRestBoosting.fit(classifier.for_fitting(data), len(classes), rounds=2)
+    models = boosting.fit(classifier.for_fitting(data), len(classes), rounds=2)
     scored = classifier.class_probabilities("gradient_boosting", models, data)
     assert classifier.accuracy(scored) == 1.0
     assert all(abs(sum(r["_probs"]) - 1) < 1e-9 for r in scored.select("_probs").collect())
+
+
+def test_boosting_learns_an_interaction_and_survives_saving(spark, tmp_path):
+    rnd = np.random.default_rng(5)
+    x = rnd.normal(size=(600, len(classifier.FEATURES)))
+    kinds = np.where(x[:, 0] > 0.3, np.where(x[:, 4] > 0, "a", "b"), "c")
+    rows = [(f"R{i}", str(k), *map(float, v)) for i, (k, v) in enumerate(zip(kinds, x))]
+    data, classes = classifier.prepared(spark.createDataFrame(rows, ["record_id", "kind", *classifier.FEATURES]), "kind")
+    held_out = F.crc32("record_id") % 4 == 0
+    models = boosting.fit(classifier.for_fitting(data.filter(~held_out)), len(classes), rounds=30)
+    scored = classifier.class_probabilities("gradient_boosting", models, data.filter(held_out))
+    assert classifier.accuracy(scored) > 0.93
+    top = sorted(classifier.importance("gradient_boosting", models), key=lambda f: -f[1])[:2]
+    assert {f for f, _ in top} == {classifier.FEATURES[0], classifier.FEATURES[4]}
+    classifier.save_candidate("gradient_boosting", models, f"{tmp_path}/model")
+    again = classifier.load_candidate("gradient_boosting", f"{tmp_path}/model")
+    assert again == models

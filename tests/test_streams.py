@@ -4,6 +4,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from telemetra.operators.readings import recent_by_arrival
@@ -85,3 +86,21 @@ def test_streamed_cycle_features_equal_the_batch_features(spark, small_dir):
         for c in config.BASE_FEATURES:
             for s in ("mean", "std"):
                 assert math.isclose(g[f"{c}_roll_{s}"], w[f"{c}_roll_{s}"], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_cycles_that_arrive_after_their_successors_correct_them(spark):
+    from telemetra.operators.frames import moment_stats
+
+    root = tempfile.mkdtemp(prefix="latecycles-")
+    schema = "unit_number bigint, time_in_cycles int, a double"
+    rows = [(1, t, float(t * t % 17)) for t in range(1, 31)]
+    for odd in (0, 1):  # even cycles first, then the odd ones
+        spark.createDataFrame([r for r in rows if r[1] % 2 == odd], schema).coalesce(1).write.parquet(f"{root}/src/{odd}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{root}/src")
+        feats = jobs.cycle_feature_stream(stream, ["a"], window=10)
+        jobs.run_available(feats, f"{root}/cp", jobs._batch_writer(root, lambda b: {"out": b}))
+    got = jobs.latest_versions(spark.read.parquet(f"{root}/out"), ["unit_number", "time_in_cycles"])
+    got = {r["time_in_cycles"]: r["a_roll_mean"] for r in got.collect()}
+    means = moment_stats(np.array([r[2] for r in rows]), 10)[0]
+    assert sorted(got) == [r[1] for r in rows]
+    assert np.allclose([got[r[1]] for r in rows], means)
