@@ -6,7 +6,8 @@ the same person in other places.  So the corpus is asked how strongly a word tha
 stands near an entity reveals it: the share of the word's documents that mention
 the entity, against the entity's share of all documents.  A word that discloses
 at least ``DISCLOSURE`` of the entity's information, in enough independent
-contexts, is removed beside it.  Copies of one text count as one context.
+contexts, is removed beside it.  Copies and near copies of one text count as one
+context, however many there are.
 
 Everything is column expressions, aggregations and joins.  Positions count code
 points; ends are exclusive.  Missing texts are empty.  Repeated rows are treated
@@ -33,7 +34,9 @@ HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = "term"
 
 DISCLOSURE = 0.95
-MIN_CONTEXTS = 3.0
+MIN_CONTEXTS = 3
+#: Contexts that share this part of their words are copies of one text.
+SAME_CONTEXT = 0.5
 CONTEXT_CHARS = 60
 #: Words of letters that aren't part of an address or number.
 TERM_PATTERN = r"(?<![\p{L}\p{N}@._%+-])\p{L}{3,}+(?![\p{N}@_%+-]|\.[\p{L}\p{N}])"
@@ -110,18 +113,31 @@ def _mentions(text: Column, spans: Column) -> Column:
     return F.transform(spans, mention)
 
 
+def _in_independent_contexts(near: DataFrame) -> DataFrame:
+    """Pairs of ``entity`` and ``term`` with at least ``MIN_CONTEXTS`` contexts of which no two are copies or near copies.
+
+    Each step takes one context of every pair and drops it with all that resemble it; what is left after the last step is one more.
+    """
+    pair = ["entity", "term"]
+    left = near.select(*pair, "context").distinct()
+    enough = left.groupBy(*pair).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_CONTEXTS).select(*pair)
+    left = written(left.join(enough, pair, "left_semi"), "disclosure-contexts")
+    for _ in range(MIN_CONTEXTS - 1):
+        first = left.groupBy(*pair).agg(F.min("context").alias("first"))
+        shared = F.size(F.array_intersect("context", "first"))
+        alike = shared >= SAME_CONTEXT * F.greatest(F.size("context"), F.size("first"))
+        left = left.join(first, pair).filter(~alike).drop("first")
+    return left.select(*pair).distinct()
+
+
 def _revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of ``entity`` and ``term`` whose disclosure exceeds the threshold, from counts over all documents."""
     near = found.select("at", F.explode("mentions").alias("m")).select(
         "at", "m.entity", F.col("m.words.term").alias("terms"), F.explode(F.array_distinct("m.words.term")).alias("term")
     )
-    # The two smallest hashes of the other words stand for the context; texts that differ in few words share them.
     others = F.transform(F.array_remove(F.array_distinct("terms"), F.col("term")), lambda w: F.xxhash64(w))
-    near = near.select("at", "entity", "term", F.slice(F.sort_array(others), 1, 2).alias("context"))
-    per_context = near.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    # Copies share a context key; the inverse Simpson index counts contexts by how evenly mentions spread over them.
-    pairs = per_context.groupBy("entity", "term").agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("contexts"))
-    pairs = written(pairs.filter(F.col("contexts") >= MIN_CONTEXTS).select("entity", "term"), "disclosure-pairs")
+    near = near.select("at", "entity", "term", F.sort_array(others).alias("context"))
+    pairs = written(_in_independent_contexts(near), "disclosure-pairs")
 
     terms = pairs.select("term").distinct()
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), F.lit(0)))).alias("term"))

@@ -225,6 +225,26 @@ def test_words_that_reveal_an_address_are_found_but_not_copied_contexts(spark):
     assert text.count("Quentin") == 8 and all(w in text for w in WORDS)
 
 
+def test_copies_of_one_text_do_not_hide_the_other_contexts_of_a_name(spark):
+    rng = random.Random(11)
+    varied = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+
+    def mention(name, words):
+        # Made-up names and addresses.
+        return f"{' '.join(words[:15])} {name} {name.lower()}@firm.example {' '.join(words[15:])}"
+
+    known = [mention("Zacharias", rng.sample(varied, 30)) for _ in range(8)] + [mention("Zacharias", varied[:30])] * 40
+    near_copies = []
+    for _ in range(40):
+        words = varied[30:60]
+        words[rng.randrange(30)] = rng.choice(varied)
+        near_copies.append(mention("Quentin", words))
+    others = [" ".join(rng.sample(varied, 90)) for _ in range(150)]
+    rows = spark.createDataFrame(list(enumerate(known + near_copies + others)), "doc_id long, text string")
+    text = " ".join(r["text"] for r in personal_data.sanitise(rows).collect())
+    assert "Zacharias" not in text and text.count("Quentin") == 40
+
+
 # ------------------------------------------------------------ secrets
 
 #: Fragments for made-up credentials.
