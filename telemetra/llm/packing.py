@@ -15,6 +15,7 @@ are packed separately.
 from __future__ import annotations
 
 import base64
+import re
 import sys
 import zlib
 from array import array
@@ -35,6 +36,10 @@ GROUP_ROWS = 100_000
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space (as Unicode defines it) that are cut out before splitting, whose look-ahead would exhaust the stack on them.
+LONG_RUN = 100_000
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(f"(?<!{_SPACE}){_SPACE}{{{LONG_RUN},}}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,10 +50,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def encoder(ranks: dict[bytes, int]) -> Callable[[str | None], bytes]:
     """A function from text to its token ids as little-endian 32-bit numbers; special tokens' names are ordinary text."""
-    encoding = tiktoken.Encoding("documents", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    split = tiktoken.Encoding("documents", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("single pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str | None) -> bytes:
-        ids = array("I", encoding.encode_ordinary(text or ""))
+        text, ids, at = text or "", array("I"), 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+            # The last white-space character before a word belongs to the next piece.
+            end = run.end() - (run.end() < len(text))
+            ids.extend(split.encode_ordinary(text[at : run.start()]))
+            ids.extend(whole.encode_ordinary(text[run.start() : end]))
+            at = end
+        ids.extend(split.encode_ordinary(text[at:]))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()

@@ -167,6 +167,16 @@ def test_packing_places_every_token_once(docs, no_docs, texts):
     assert packing.pack(no_docs, ranks).count() == 0
 
 
+def test_very_long_white_space_is_encoded():
+    folder = os.environ["TOKENIZER_DIR"]
+    encode = packing.encoder(packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    gap = " " * 2_000_000
+    mixed = "\n\u3000\t " * 30_000
+    for text in [gap, f"one{gap}two", f"one {mixed}'s{mixed}\n2{mixed}", f"{mixed}\x1c{mixed}?"]:
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_best_filling_is_the_best_subset_sum():
     rng = random.Random(2)
     for _ in range(200):
