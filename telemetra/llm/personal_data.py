@@ -3,10 +3,10 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 pattern and checked.  Removing them is not enough when the words around them name
 the same person in other places.  So the corpus is asked how strongly a word that
-stands near an entity reveals it: the share of the word's documents that mention
-the entity, against the entity's share of all documents.  A word that discloses
-at least ``DISCLOSURE`` of the entity's information, in enough independent
-contexts, is removed beside it.  Copies and near copies of one text count as one
+stands near an entity in any document reveals it: the share of the word's documents
+that mention the entity, against the entity's share of all documents.  A word that
+discloses at least ``DISCLOSURE`` of the entity's information, in enough independent
+contexts, is removed everywhere in the documents that mention the entity.  Copies and near copies of one text count as one
 context, however many there are.
 
 Everything is column expressions, aggregations and joins.  Positions count code
@@ -16,6 +16,8 @@ separately.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,15 +61,16 @@ def _small(number: Column) -> Column:
     return (F.char_length(number) < 3) | ((F.char_length(number) == 3) & (number <= "255"))
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """All matches with their positions, from the lengths of the matches and of the text between them."""
+def _located(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda match: F.lit(True)) -> Column:
+    """All wanted matches with their positions, from the lengths of the matches and of the text between them."""
 
     def place(matches: Column, between: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
             start = state["at"] + F.char_length(F.get(between, i))
             end = start + F.char_length(F.get(matches, i))
             found = F.struct(start.alias("start"), end.alias("end"), F.get(matches, i).alias("match"))
-            return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+            longer = F.when(wanted(F.get(matches, i)), F.concat(state["found"], F.array(found))).otherwise(state["found"])
+            return F.struct(end.alias("at"), longer.alias("found"))
 
         none = F.array().cast("array<struct<start:int,end:int,match:string>>")
         begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
@@ -91,8 +94,8 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[_checked_spans(text, n, kind) for n, kind in enumerate(PATTERNS)]))
 
 
-def _mentions(text: Column, spans: Column) -> Column:
-    """For every span the entity and the words near it with their positions."""
+def _words_near(text: Column, start: Column, end: Column) -> Column:
+    """The words within ``CONTEXT_CHARS`` before ``start`` and after ``end``, with their positions."""
 
     def side(start: Column, length: Column) -> Column:
         near = _located(F.substring(text, start + 1, length), TERM_PATTERN)
@@ -104,15 +107,25 @@ def _mentions(text: Column, spans: Column) -> Column:
             whole, lambda w: F.struct(F.lower(w["match"]).alias("term"), (w["start"] + start).alias("start"), (w["end"] + start).alias("end"))
         )
 
+    left = F.greatest(start - CONTEXT_CHARS, F.lit(0))
+    return F.concat(side(left, start - left), side(end, F.lit(CONTEXT_CHARS)))
+
+
+def _mentions(text: Column, spans: Column) -> Column:
+    """For every span the entity and the words near it with their positions."""
+
     def mention(s: Column) -> Column:
-        left = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        words = F.concat(side(left, s["start"] - left), side(s["end"], F.lit(CONTEXT_CHARS)))
         entity = F.lower(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
-        return F.struct(entity.alias("entity"), words.alias("words"))
+        return F.struct(entity.alias("entity"), _words_near(text, s["start"], s["end"]).alias("words"))
 
     return F.transform(spans, mention)
 
 
+def _context(terms: Column, term: Column) -> Column:
+    """What stands for a context: the hashes of its words other than ``term``."""
+    return F.sort_array(F.transform(F.array_remove(F.array_distinct(terms), term), lambda w: F.xxhash64(w)))
+
+
 def _in_independent_contexts(near: DataFrame) -> DataFrame:
     """Pairs of ``entity`` and ``term`` with at least ``MIN_CONTEXTS`` contexts of which no two are copies or near copies.
 
@@ -130,43 +143,66 @@ def _in_independent_contexts(near: DataFrame) -> DataFrame:
     return left.select(*pair).distinct()
 
 
-def _revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` whose disclosure exceeds the threshold, from counts over all documents."""
-    near = found.select("at", F.explode("mentions").alias("m")).select(
-        "at", "m.entity", F.col("m.words.term").alias("terms"), F.explode(F.array_distinct("m.words.term")).alias("term")
-    )
-    others = F.transform(F.array_remove(F.array_distinct("terms"), F.col("term")), lambda w: F.xxhash64(w))
-    near = near.select("at", "entity", "term", F.sort_array(others).alias("context"))
-    pairs = written(_in_independent_contexts(near), "disclosure-pairs")
+def _candidates(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of ``entity`` and ``term`` that stand near each other anywhere and are frequent enough to pass the threshold.
+
+    ``least_docs`` is the number of the term's documents that must mention the entity.
+    """
+    mentions = found.select("at", F.explode("mentions").alias("m"))
+    entities = mentions.groupBy("m.entity").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("at").alias("entity_docs"))
+    # An entity has no more contexts than mentions.
+    entities = entities.filter(F.col("n") >= MIN_CONTEXTS).drop("n")
+    pairs = mentions.select("m.entity", F.explode("m.words.term").alias("term")).distinct().join(entities, "entity")
+    pairs = written(pairs, "disclosure-pairs")
 
-    terms = pairs.select("term").distinct()
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), F.lit(0)))).alias("term"))
-    term_docs = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
-    mentioned = found.select("at", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    entity_docs = mentioned.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
-    together = near.select("at", "entity", "term").distinct().join(pairs, ["entity", "term"], "left_semi")
-    both = together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both_docs"))
+    term_docs = words.groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
     all_docs = found.agg(F.count(F.lit(1)).alias("all_docs"))
-    counted = both.join(term_docs, "term").join(entity_docs, "entity").join(all_docs)
     before = F.col("entity_docs") / F.col("all_docs")
-    after = F.least(F.lit(1.0), F.col("both_docs") / F.col("term_docs"))
-    return counted.filter(after >= F.pow(before, F.lit(1 - DISCLOSURE))).select("entity", "term")
-
-
-def _term_spans(found: DataFrame, revealing: DataFrame) -> DataFrame:
-    """The spans of revealing words, per row number ``at``."""
-    words = found.select("at", F.explode("mentions").alias("m")).select("at", "m.entity", F.explode("m.words").alias("w"))
-    kind = F.lit(len(PATTERNS))
-    return (
-        words.select("at", "entity", "w.term", "w.start", "w.end").join(revealing, ["entity", "term"])
-        .groupBy("at")
-        .agg(F.collect_set(F.struct("start", kind.alias("kind"), "end")).alias("terms"))
-    )
+    least = F.col("term_docs") * F.pow(before, F.lit(1 - DISCLOSURE))
+    counted = pairs.join(term_docs, "term").join(all_docs).withColumn("least_docs", least)
+    return written(counted.filter(F.col("entity_docs") >= F.col("least_docs")).select("entity", "term", "least_docs"), "disclosure-candidates")
 
 
-def _with_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
+def _term_spans(found: DataFrame, texts: DataFrame, text: Column) -> DataFrame:
+    """The spans of revealing words, per row number ``at``; ``text`` is the text of the rows of ``found``."""
+    candidates = _candidates(found, texts)
+    pairs = candidates.select("entity", "term")
+    mentioned = found.select("at", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    together = mentioned.join(pairs, "entity")
+
+    # Every place of a candidate in the documents that mention its entity, with the words around it.
+    wanted = together.groupBy("at").agg(F.collect_set("term").alias("wanted"))
+    bodies = found.filter(F.size("spans") > 0).select("at", text.alias("text")).join(wanted, "at")
+    places = _located(F.col("text"), TERM_PATTERN, lambda match: F.array_contains("wanted", F.lower(match)))
+    places = bodies.select("at", "text", F.explode(places).alias("p")).select(
+        "at", F.lower("p.match").alias("term"), "p.start", "p.end", _words_near(F.col("text"), F.col("p.start"), F.col("p.end"))["term"].alias("terms")
+    )
+    places = written(places.withColumn("context", _context(F.col("terms"), F.col("term"))).drop("terms"), "disclosure-places")
+
+    # The context is that of the mention where the word is near it, else that of the word's first place.
+    mentions = found.select("at", F.explode("mentions").alias("m")).select("at", "m.entity", "m.words")
+    near = mentions.select("at", "entity", F.col("words.term").alias("terms"), F.explode(F.array_distinct("words.term")).alias("term"))
+    near = near.join(pairs, ["entity", "term"], "left_semi").select("at", "entity", "term", _context(F.col("terms"), F.col("term")).alias("context"))
+    first = places.groupBy("at", "term").agg(F.min(F.struct("start", "context")).alias("first"))
+    far = together.join(first, ["at", "term"]).join(near, ["at", "entity", "term"], "left_anti")
+    seen = written(near.unionByName(far.select("at", "entity", "term", F.col("first.context").alias("context"))), "disclosure-seen")
+    both = seen.groupBy("entity", "term").agg(F.count_distinct("at").alias("both_docs"))
+    strong = candidates.join(both, ["entity", "term"]).filter(F.col("both_docs") >= F.col("least_docs")).select("entity", "term")
+    strong = seen.join(strong, ["entity", "term"], "left_semi")
+    revealing = written(_in_independent_contexts(strong), "disclosure-terms")
+
+    inside = places.join(mentioned.join(revealing, "entity").select("at", "term"), ["at", "term"], "left_semi").select("at", "start", "end")
+    # Beside a number without a space between them, only the mention's own words show the term.
+    beside = mentions.select("at", "entity", F.explode("words").alias("w")).select("at", "entity", "w.*")
+    beside = beside.join(revealing, ["entity", "term"], "left_semi").select("at", "start", "end")
+    span = F.struct("start", F.lit(len(PATTERNS)).alias("kind"), "end")
+    return inside.unionByName(beside).groupBy("at").agg(F.collect_set(span).alias("terms"))
+
+
+def _with_terms(found: DataFrame, texts: DataFrame, text: Column) -> DataFrame:
     """Replace ``mentions`` by ``all_spans``: the base spans and those of revealing words, in order."""
-    terms = written(_term_spans(found, _revealing_terms(found, texts)), "disclosure-terms")
+    terms = written(_term_spans(found, texts, text), "disclosure-spans")
     everything = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS))))
     return found.join(terms, "at", "left").withColumn("all_spans", everything).drop("mentions", "terms")
 
@@ -175,8 +211,10 @@ def personal_data_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """One row per document: ``spans`` found by pattern and ``all_spans`` with revealing words (start, kind, end)."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     spans = texts.withColumn("spans", base_spans(F.col("text"))).withColumn("at", F.monotonically_increasing_id())
-    found = written(spans.withColumn("mentions", _mentions(F.col("text"), F.col("spans"))).drop("text"), "personal-data")
-    return _with_terms(found, texts).select("doc_id", "spans", "all_spans")
+    found = spans.withColumn("mentions", _mentions(F.col("text"), F.col("spans")))
+    # Only texts with mentions are searched again.
+    found = written(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-data")
+    return _with_terms(found, texts, F.col("text")).select("doc_id", "spans", "all_spans")
 
 
 def span_list(spans: Column) -> Column:
@@ -205,5 +243,5 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(f"row.{text}"), F.lit(""))
     rows = boxed(docs).withColumn("spans", base_spans(body)).withColumn("at", F.monotonically_increasing_id())
     found = written(rows.withColumn("mentions", _mentions(body, F.col("spans"))), "personal-data-rows")
-    done = _with_terms(found, found.select(body.alias("text")))
+    done = _with_terms(found, found.select(body.alias("text")), body)
     return done.select(F.col("row").withField(text, redacted(F.col(f"row.{text}"), F.col("all_spans"))).alias("row")).select("row.*")

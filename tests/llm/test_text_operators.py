@@ -255,6 +255,24 @@ def test_copies_of_one_text_do_not_hide_the_other_contexts_of_a_name(spark):
     assert "Zacharias" not in text and text.count("Quentin") == 40
 
 
+def test_revealing_words_are_found_far_from_the_address(spark):
+    rng = random.Random(12)
+    varied = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+
+    def text(n):
+        return " ".join(rng.sample(varied, n))
+
+    # A made-up name and address: near each other in one document, far apart in the others.
+    known = [f"{text(20)} Zacharias zach@firm.example {text(40)} ZACHARIAS, {text(5)}"]
+    known += [f"{text(20)} Zacharias {text(40)} zach@firm.example {text(30)} Zacharias {text(9)}" for _ in range(7)]
+    rows = spark.createDataFrame(list(enumerate(known + [text(90) for _ in range(150)])), "doc_id long, text string")
+    clean = [r["text"] for r in personal_data.sanitise(rows).orderBy("doc_id").collect()]
+    assert clean == [re.sub("(?i)zacharias", "[TERM]", t).replace("zach@firm.example", "[EMAIL]") for t in known] + clean[8:]
+    assert not any("[" in t for t in clean[8:])
+    spans = personal_data.personal_data_report(rows).orderBy("doc_id").first()["all_spans"]
+    assert [known[0][s["start"] : s["end"]] for s in spans] == ["Zacharias", "zach@firm.example", "ZACHARIAS"]
+
+
 # ------------------------------------------------------------ secrets
 
 #: Fragments for made-up credentials.
