@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.components import connected_components
+from telemetra.llm.components import connected_components, unite
 from telemetra.llm.tables import add_columns, boxed, written
 
 SHINGLE_WORDS = 3
@@ -140,24 +140,11 @@ def link_tiles(residents: np.ndarray, visitors: np.ndarray, radius: int, within:
         for j in range(first if first else i, len(nodes), 8192):
             apart = np.bitwise_count(nodes[i : min(i + 256, len(residents)), None] ^ nodes[None, j : j + 8192])
             a, b = np.nonzero(apart <= radius)
-            _unite(root, a + i, b + j)
+            unite(root, a + i, b + j)
     linked = np.flatnonzero(root != np.arange(len(nodes)))
     return nodes[linked].view(np.int64), nodes[root[linked]].view(np.int64)
 
 
-def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the trees of ``a`` and ``b``; every root is the smallest index of its tree."""
-    while True:
-        ra, rb = root[a], root[b]
-        apart = ra != rb
-        if not apart.any():
-            return
-        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
-        while not np.array_equal(up := root[root], root):
-            root[:] = up
-
-
 def group_fingerprints(rows: DataFrame, first: Column, radius: int = RADIUS) -> DataFrame:
     """Per distinct ``fingerprint`` the smallest value of ``first`` in its group, as ``leader``."""
     distinct = written(rows.groupBy("fingerprint").agg(F.min(first).alias("first")), "simhash-distinct")

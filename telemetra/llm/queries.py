@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import (
-    decontamination, language, near_duplicates, packing, page_text, personal_data, quality, secret_scan, token_counts, toxicity,
+    decontamination, language, lexical_search, minhash, near_duplicates, packing, page_text, personal_data, quality, secret_scan,
+    token_counts, toxicity,
 )
 from telemetra.workspace import read_table
 
@@ -106,3 +107,13 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and say whether the quality rules keep it."""
     return quality.quality_report(read_table(spark, data_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 50 best documents for the text of every benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least four fifths of their four-word shingles."""
+    return minhash.near_duplicate_sets(read_table(spark, data_dir, "documents"))
