@@ -22,6 +22,7 @@ Scores are exact up to 2**53.  A table without anchors gives an empty result.
 from __future__ import annotations
 
 import heapq
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -179,14 +180,31 @@ def best_rows(trees: DataFrame, queries: DataFrame, k: int, same_label: bool) ->
     """The best ``k`` rows of every query: ``query``, ``id``, ``score`` and ``rank``.
 
     ``trees`` has columns tree, row, id, label and vector; ``queries`` has query,
-    own (the row that is left out), label, vector, low and high.
+    own (the row that is left out), label, vector, low and high.  A few trees are
+    searched first; in the others only rows that reach the last place there matter.
     """
     queries = written(queries, "negatives-queries")
-    blocks = _parts(queries, BLOCK_QUERIES)
     n_trees = (trees.agg(F.max("tree")).first()[0] or 0) + 1
-    every_tree, every_block = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (n_trees, blocks)]
-    asked = queries.select("*", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block")).select("*", every_tree.alias("tree"))
-    held = trees.select("*", every_block.alias("block"))
+    every = math.isqrt(n_trees - 1) + 1
+    early = F.col("tree") % every == 0
+    found = written(_answers(trees, n_trees, queries, early, k, same_label), "negatives-early")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    if every > 1:
+        last = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") == k)
+        last = last.select(F.col("query").alias("asked"), F.col("score").alias("least"))
+        raised = F.greatest("low", F.col("least").cast("double"))  # greatest skips nulls
+        stricter = queries.join(last, queries["query"] == last["asked"], "left").withColumn("low", raised).select(queries.columns)
+        found = found.union(_answers(trees, n_trees, written(stricter, "negatives-queries"), ~early, k, same_label))
+    return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+
+
+def _answers(trees: DataFrame, n_trees: int, queries: DataFrame, chosen: Column, k: int, same_label: bool) -> DataFrame:
+    """The best ``k`` rows of every query in each of the trees that ``chosen`` is true for."""
+    blocks = _parts(queries, BLOCK_QUERIES)
+    block = F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int")
+    every_tree = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))
+    asked = queries.select("*", block.alias("block")).select("*", every_tree.alias("tree")).filter(chosen)
+    held = trees.filter(chosen).select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def answer(rows: pa.Table, asking: pa.Table) -> pa.Table:
         if not len(rows) or not len(asking):
@@ -198,9 +216,8 @@ def best_rows(trees: DataFrame, queries: DataFrame, k: int, same_label: bool) ->
         q, place = np.nonzero(np.isfinite(scores))
         return pa.table({"query": asking["query"].to_numpy()[q], "id": ids[q, place], "score": scores[q, place].astype(np.int64)})
 
-    found = held.groupBy("tree", "block").cogroup(asked.groupBy("tree", "block")).applyInArrow(answer, "query bigint, id bigint, score bigint")
-    first = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= k)
+    pairs = held.groupBy("tree", "block").cogroup(asked.groupBy("tree", "block"))
+    return pairs.applyInArrow(answer, "query bigint, id bigint, score bigint")
 
 
 def pack_rows(vectors: DataFrame, anchor: Column, row_id: str, label: str, vector: str) -> DataFrame:

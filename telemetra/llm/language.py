@@ -28,8 +28,9 @@ BUCKETS = 4096
 CENTROIDS = 4
 #: Documents per language that are clustered, about; the weights are counted over all of them.
 SAMPLE_ROWS = 1000
-#: Clusters with a smaller share of their language are taken for wrong labels.
-LEAST_SHARE = 0.1
+#: A cluster with a smaller share of its language is taken for wrong labels if it is this near to a larger one of another language.
+SMALL_SHARE = 0.1
+SAME_LANGUAGE = 0.7
 #: The share of a centroid's own documents that would be rejected.
 REJECTED_SHARE = 0.001
 _PORTION = 1 << 19
@@ -150,21 +151,23 @@ def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
         vectors = np.frombuffer(b"".join(part["vector"]), np.float32).reshape(-1, BUCKETS)
         vectors = vectors[vectors.any(axis=1)]
         if not len(vectors):
-            return pd.DataFrame({"lang": [], "centroid": [], "accepts": []})
+            return pd.DataFrame({"lang": [], "centroid": [], "accepts": [], "share": []})
         centroids, own = cluster(vectors)
-        shares = np.bincount(own, minlength=len(centroids)) / len(own)
-        kept = np.flatnonzero(shares >= min(LEAST_SHARE, shares.max()))
-        own = kept[np.argmax(vectors @ centroids[kept].T, axis=1)]
         near = np.einsum("ij,ij->i", vectors, centroids[own])
-        limits = [float(np.quantile(near[own == c], REJECTED_SHARE)) if (own == c).any() else 0.0 for c in kept]
-        return pd.DataFrame({"lang": key[0], "centroid": [centroids[c].tobytes() for c in kept], "accepts": limits})
+        used = np.unique(own)
+        limits = [float(np.quantile(near[own == c], REJECTED_SHARE)) for c in used]
+        shares = [float((own == c).mean()) for c in used]
+        return pd.DataFrame({"lang": key[0], "centroid": [centroids[c].tobytes() for c in used], "accepts": limits, "share": shares})
 
     vectors = add_columns(sample, ["text"], make_vectors, "vector binary").select("lang", "vector")
-    found = vectors.groupBy("lang").applyInPandas(centroids_of, "lang string, centroid binary, accepts double").orderBy("lang", "centroid").collect()
+    found = vectors.groupBy("lang").applyInPandas(centroids_of, "lang string, centroid binary, accepts double, share double").orderBy("lang", "centroid").collect()
     if not found:
         return None
     centroids = np.frombuffer(b"".join(bytes(r["centroid"]) for r in found), np.float32).reshape(-1, BUCKETS)
-    return LanguageModel(weights, centroids, [r["lang"] for r in found], np.array([r["accepts"] for r in found]))
+    names, small = np.array([r["lang"] for r in found]), np.array([r["share"] < SMALL_SHARE for r in found])
+    beside = (centroids @ centroids.T >= SAME_LANGUAGE) & (names[:, None] != names) & ~small
+    right = np.flatnonzero(~(small & beside.any(axis=1)))
+    return LanguageModel(weights, centroids[right], list(names[right]), np.array([found[n]["accepts"] for n in right]))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

@@ -200,7 +200,7 @@ def _search_block(postings: DataFrame, queries: list[Query], statistics: Statist
 def search(
     docs: DataFrame, queries: DataFrame, doc_id: str = "doc_id", text: str = "text", query_id: str = "item_id", query_text: str = "text", k: int = RESULTS
 ) -> DataFrame:
-    """The ``k`` best documents of every query, ranked: ``query_id``, ``rank``, ``doc_id`` and ``score``.
+    """The ``k`` best documents of every query, in columns named query_id, rank, doc_id and score.
 
     Documents without any of the query's terms are not listed.
     """
@@ -216,4 +216,4 @@ def search(
         found = rows.select(F.lit(0).cast("bigint").alias("query"), "doc_id", F.lit(0).cast("bigint").alias("score")).limit(0)
     best = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return ranked.join(asked.select("query", F.col("name").alias(query_id)), "query").select(query_id, "rank", "doc_id", "score")
+    return ranked.join(asked.select("query", F.col("name").alias("query_id")), "query").select("query_id", "rank", "doc_id", "score")

@@ -15,6 +15,7 @@ are packed separately.
 from __future__ import annotations
 
 import base64
+import json
 import re
 import sys
 import zlib
@@ -42,19 +43,40 @@ _SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 LONG_SPACE = re.compile(f"(?<!{_SPACE}){_SPACE}{{{LONG_RUN},}}")
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The tokens of a byte-level BPE rank file and their ids."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+class Vocabulary(NamedTuple):
+    """A byte-level BPE vocabulary: its tokens, and the names that stand for one token wherever a text has them."""
 
+    ranks: dict[bytes, int]
+    named: dict[str, int]
 
-def encoder(ranks: dict[bytes, int]) -> Callable[[str | None], bytes]:
-    """A function from text to its token ids as little-endian 32-bit numbers; special tokens' names are ordinary text."""
-    split = tiktoken.Encoding("documents", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-    whole = tiktoken.Encoding("single pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+def read_vocabulary(ranks: str, tokenizer: str) -> Vocabulary:
+    """The tokens of a rank file and the added tokens of the tokenizer file that belongs to it."""
+    with open(ranks, "rb") as lines:
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(tokenizer, encoding="utf-8") as file:
+        return Vocabulary(tokens, {t["content"]: t["id"] for t in json.load(file)["added_tokens"]})
+
+
+def encoder(vocabulary: Vocabulary) -> Callable[[str | None], bytes]:
+    """A function from text to its token ids as little-endian 32-bit numbers."""
+    split = tiktoken.Encoding("documents", pat_str=PIECES, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    whole = tiktoken.Encoding("single pieces", pat_str="(?s:.+)", mergeable_ranks=vocabulary.ranks, special_tokens={})
+    named = re.compile("|".join(map(re.escape, sorted(vocabulary.named, key=len, reverse=True))) or r"(?!)")
 
     def encode(text: str | None) -> bytes:
         text, ids, at = text or "", array("I"), 0
+        for name in named.finditer(text):
+            encode_part(text[at : name.start()], ids)
+            ids.append(vocabulary.named[name[0]])
+            at = name.end()
+        encode_part(text[at:], ids)
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
+    def encode_part(text: str, ids: array) -> None:
+        at = 0
         for run in LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
             # The last white-space character before a word belongs to the next piece.
             end = run.end() - (run.end() < len(text))
@@ -62,9 +84,6 @@ def encoder(ranks: dict[bytes, int]) -> Callable[[str | None], bytes]:
             ids.extend(whole.encode_ordinary(text[run.start() : end]))
             at = end
         ids.extend(split.encode_ordinary(text[at:]))
-        if sys.byteorder == "big":
-            ids.byteswap()
-        return ids.tobytes()
 
     return encode
 
@@ -125,13 +144,13 @@ def plan_windows(counts: dict[int, int], window: int = WINDOW_TOKENS) -> tuple[l
     return fills, given, sequence
 
 
-def pack(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def pack(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece of a document: where it starts, its length and checksum, and its place in a sequence.
 
-    ``ranks`` holds the tokens of a byte-level BPE vocabulary.  Sequence numbers and the offsets in each sequence have no gaps.
+    Sequence numbers and the offsets in each sequence have no gaps.
     """
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(ranks)
+    sent = spark.sparkContext.broadcast(vocabulary)
     width = 4 * WINDOW_TOKENS
 
     def make_ids():

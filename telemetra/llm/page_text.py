@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from telemetra.llm.tables import add_columns
 
 #: Elements whose content is never page text.
-_HIDDEN = "script|style|title|noscript|template|textarea|select|button|iframe|object|svg|math|audio|video|canvas"
+_HIDDEN = "script|style|title|noscript|template|textarea|select|button|iframe|object|svg|audio|video|canvas"
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
-    |<(?P<hidden>{_HIDDEN})\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</(?P=hidden)\s*+>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
+    |<svg(?=[\s/])(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+/>
+    |<(?P<hidden>{_HIDDEN})(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</(?P=hidden)\s*+>|\Z)
+    |<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[/!?a-zA-Z][^>]*+>""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -46,6 +47,9 @@ _OTHER_NAMES = frozenset(
     " related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Compound names with one of these words tell how an element looks or what else the page has, not what the element is.
+_STATES = frozenset("active closed disabled enabled has hidden hide is no not open show visible with without".split())
+
 #: Labelled blocks: words, link share, the same of the block before and of the block after, the container
 #: (1 article, -1 page furniture, 0 neither), whether the page marks an article at all, and whether it is article text.
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "container", "marked")
@@ -146,11 +150,14 @@ def _container(tag: str, attributes: str) -> int:
     if tag in _OTHER_TAGS:
         return -1
     if attributes and tag not in ("body", "html"):
-        names = {n for value in _LABELS.findall(attributes) for n in re.split(r"[^a-z]+", value.lower())}
-        if names & _OTHER_NAMES:
-            return -1
-        if names & _ARTICLE_NAMES:
-            return 1
+        names = {n for value in _LABELS.findall(attributes) for n in value.lower().strip("\"'").split()}
+        compounds = [set(re.split(r"[^a-z]+", n)) for n in names]
+        # A whole name says more than a part of another one.
+        for words in (names, set().union(*[c for c in compounds if not c & _STATES])):
+            if words & _OTHER_NAMES:
+                return -1
+            if words & _ARTICLE_NAMES:
+                return 1
     return 0
 
 

@@ -1,13 +1,14 @@
 """Find and remove personal data, and the words that would give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern and checked.  Removing them is not enough when the words around them name
-the same person in other places.  So the corpus is asked how strongly a word that
-stands near an entity in any document reveals it: the share of the word's documents
+pattern and checked.  Removing them is not enough when other words of a text name
+the same person.  So the corpus is asked how strongly a word of the documents that
+mention an entity reveals it: the share of the word's documents
 that mention the entity, against the entity's share of all documents.  A word that
 discloses at least ``DISCLOSURE`` of the entity's information, in enough independent
-contexts, is removed everywhere in the documents that mention the entity.  Copies and near copies of one text count as one
-context, however many there are.
+documents, is removed everywhere in those that mention the entity.  Copies and near copies of one text count as one
+document, however many there are.  What most documents mention tells little, and chance meetings of such an entity with
+rare words don't count.
 
 Everything is column expressions, aggregations and joins.  Positions count code
 points; ends are exclusive.  Missing texts are empty.  Repeated rows are treated
@@ -37,8 +38,11 @@ TERM = "term"
 
 DISCLOSURE = 0.95
 MIN_CONTEXTS = 3
+#: How unlikely it must be, as a negative logarithm, that a word meets the entity in so many documents by chance.
+LEAST_EVIDENCE = 12.0
 #: Contexts that share this part of their words are copies of one text.
 SAME_CONTEXT = 0.5
+#: Characters on each side of a place that tell its context from others.
 CONTEXT_CHARS = 60
 #: Words of letters that aren't part of an address or number.
 TERM_PATTERN = r"(?<![\p{L}\p{N}@._%+-])\p{L}{3,}+(?![\p{N}@_%+-]|\.[\p{L}\p{N}])"
@@ -143,56 +147,58 @@ def _in_independent_contexts(near: DataFrame) -> DataFrame:
     return left.select(*pair).distinct()
 
 
-def _candidates(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` that stand near each other anywhere and are frequent enough to pass the threshold.
-
-    ``least_docs`` is the number of the term's documents that must mention the entity.
-    """
-    mentions = found.select("at", F.explode("mentions").alias("m"))
-    entities = mentions.groupBy("m.entity").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("at").alias("entity_docs"))
-    # An entity has no more contexts than mentions.
-    entities = entities.filter(F.col("n") >= MIN_CONTEXTS).drop("n")
-    pairs = mentions.select("m.entity", F.explode("m.words.term").alias("term")).distinct().join(entities, "entity")
-    pairs = written(pairs, "disclosure-pairs")
-
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), F.lit(0)))).alias("term"))
+def _revealing_pairs(together: DataFrame, mentioned: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of ``entity`` and ``term`` that pass the threshold; ``together`` has one row for each document with both."""
+    both = together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both_docs")).filter(F.col("both_docs") >= MIN_CONTEXTS)
+    both = written(both, "disclosure-pairs")
+    entities = mentioned.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
+    words = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
     term_docs = words.groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
-    all_docs = found.agg(F.count(F.lit(1)).alias("all_docs"))
+    all_docs = texts.agg(F.count(F.lit(1)).alias("all_docs"))
     before = F.col("entity_docs") / F.col("all_docs")
-    least = F.col("term_docs") * F.pow(before, F.lit(1 - DISCLOSURE))
-    counted = pairs.join(term_docs, "term").join(all_docs).withColumn("least_docs", least)
-    return written(counted.filter(F.col("entity_docs") >= F.col("least_docs")).select("entity", "term", "least_docs"), "disclosure-candidates")
+    counted = both.join(entities, "entity").join(term_docs, "term").join(all_docs)
+    discloses = F.col("both_docs") >= F.col("term_docs") * F.pow(before, F.lit(1 - DISCLOSURE))
+    return counted.filter(discloses & (-F.log(before) * F.col("both_docs") >= LEAST_EVIDENCE)).select("entity", "term")
+
+
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), F.lit(0)))
 
 
 def _term_spans(found: DataFrame, texts: DataFrame, text: Column) -> DataFrame:
     """The spans of revealing words, per row number ``at``; ``text`` is the text of the rows of ``found``."""
-    candidates = _candidates(found, texts)
-    pairs = candidates.select("entity", "term")
     mentioned = found.select("at", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    together = mentioned.join(pairs, "entity")
-
-    # Every place of a candidate in the documents that mention its entity, with the words around it.
+    often = mentioned.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_CONTEXTS)
+    mentioned = written(mentioned.join(often, "entity", "left_semi"), "disclosure-entities")
+    # Each document's words meet its own entities only, so there are no more rows than the texts have room for.
+    bodies = found.filter(F.size("spans") > 0).select("at", text.alias("text"), "mentions")
+    bodies = bodies.join(mentioned, "at", "left_semi")
+    words = bodies.select("at", F.explode(F.array_union(_terms(F.col("text")), F.flatten("mentions.words")["term"])).alias("term"))
+    together = mentioned.join(words, "at")
+    pairs = written(_revealing_pairs(together, mentioned, texts), "disclosure-candidates")
+    together = written(together.join(pairs, ["entity", "term"], "left_semi"), "disclosure-together")
+
+    # Every place of such a word in the documents that mention its entity, with the words around it.
     wanted = together.groupBy("at").agg(F.collect_set("term").alias("wanted"))
-    bodies = found.filter(F.size("spans") > 0).select("at", text.alias("text")).join(wanted, "at")
     places = _located(F.col("text"), TERM_PATTERN, lambda match: F.array_contains("wanted", F.lower(match)))
-    places = bodies.select("at", "text", F.explode(places).alias("p")).select(
+    places = bodies.join(wanted, "at").select("at", "text", F.explode(places).alias("p")).select(
         "at", F.lower("p.match").alias("term"), "p.start", "p.end", _words_near(F.col("text"), F.col("p.start"), F.col("p.end"))["term"].alias("terms")
     )
     places = written(places.withColumn("context", _context(F.col("terms"), F.col("term"))).drop("terms"), "disclosure-places")
 
-    # The context is that of the mention where the word is near it, else that of the word's first place.
+    # The context is that of a mention where the word is near it, else that of the word's first place.
     mentions = found.select("at", F.explode("mentions").alias("m")).select("at", "m.entity", "m.words")
     near = mentions.select("at", "entity", F.col("words.term").alias("terms"), F.explode(F.array_distinct("words.term")).alias("term"))
-    near = near.join(pairs, ["entity", "term"], "left_semi").select("at", "entity", "term", _context(F.col("terms"), F.col("term")).alias("context"))
+    near = near.join(pairs, ["entity", "term"], "left_semi").groupBy("at", "entity", "term").agg(
+        F.min(_context(F.col("terms"), F.col("term"))).alias("near")
+    )
     first = places.groupBy("at", "term").agg(F.min(F.struct("start", "context")).alias("first"))
-    far = together.join(first, ["at", "term"]).join(near, ["at", "entity", "term"], "left_anti")
-    seen = written(near.unionByName(far.select("at", "entity", "term", F.col("first.context").alias("context"))), "disclosure-seen")
-    both = seen.groupBy("entity", "term").agg(F.count_distinct("at").alias("both_docs"))
-    strong = candidates.join(both, ["entity", "term"]).filter(F.col("both_docs") >= F.col("least_docs")).select("entity", "term")
-    strong = seen.join(strong, ["entity", "term"], "left_semi")
-    revealing = written(_in_independent_contexts(strong), "disclosure-terms")
-
-    inside = places.join(mentioned.join(revealing, "entity").select("at", "term"), ["at", "term"], "left_semi").select("at", "start", "end")
+    seen = together.join(first, ["at", "term"], "left").join(near, ["at", "entity", "term"], "left")
+    seen = seen.select("entity", "term", F.coalesce("near", "first.context").alias("context"))
+    revealing = written(_in_independent_contexts(seen), "disclosure-terms")
+
+    told = together.join(revealing, ["entity", "term"], "left_semi")
+    inside = places.join(told, ["at", "term"], "left_semi").select("at", "start", "end")
     # Beside a number without a space between them, only the mention's own words show the term.
     beside = mentions.select("at", "entity", F.explode("words").alias("w")).select("at", "entity", "w.*")
     beside = beside.join(revealing, ["entity", "term"], "left_semi").select("at", "start", "end")

@@ -4,7 +4,9 @@ Every document is measured with column expressions.  Quantile sketches of the
 measures are built per language and source and merged into sketches per
 language and for the whole corpus, so one pass over the measures serves all
 three levels.  A document is rejected when a measure lies far outside the bulk
-of its own group; groups with too few documents use the next wider level.
+of its own group.  The fewer documents a group has, the more its quartiles are
+drawn towards those of the next wider level, which can widen its limits but not
+narrow them.
 
 Missing or empty texts have no words and fail the fixed base rules.  Missing
 languages and sources form groups of their own.  Repeated rows are measured
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.tables import let, written
+from telemetra.llm.tables import boxed, let, written
 
 WHITE = " \t\n\x0b\x0c\r"
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -25,7 +27,8 @@ WINDOW = 5
 #: Measure: the least spread assumed, so that uniform groups don't reject small deviations.
 MEASURES = {"symbol_share": 0.02, "duplicate_line_share": 0.1, "repeat_share": 0.04, "mean_word_chars": 1.0}
 FENCE = 4.0
-MIN_GROUP = 200
+#: A group of so many documents weighs as much as the wider level.
+HALF_WEIGHT = 20
 SKETCH_SIZE = 400
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -131,50 +134,31 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
     groups = written(groups, "quality-sketches")
 
     def merged(keys: list[str], level: str) -> DataFrame:
-        limits = [_limits(F.kll_merge_agg_double(m), spread).alias(m) for m, spread in MEASURES.items()]
-        return groups.groupBy(*keys).agg(F.sum("n").alias("n"), *limits).select(
-            *keys, F.struct("n", *MEASURES).alias(level)
-        )
+        quartiles = [
+            F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(m), F.array(F.lit(0.25), F.lit(0.75))).alias(m) for m in MEASURES
+        ]
+        return groups.groupBy(*keys).agg(F.sum("n").alias("n"), *quartiles).select(*keys, F.struct("n", *MEASURES).alias(level))
 
     own = merged(["lang_key", "source_key"], "own")
     by_lang = merged(["lang_key"], "wider").withColumnRenamed("lang_key", "lang_of_level")
-    everything = merged([], "whole")
-    chosen = (
-        own.join(by_lang, own["lang_key"].eqNullSafe(by_lang["lang_of_level"]))
-        .join(everything)
-        .withColumn(
-            "limits",
-            F.when(F.col("own.n") >= MIN_GROUP, F.col("own"))
-            .when(F.col("wider.n") >= MIN_GROUP, F.col("wider"))
-            .otherwise(F.col("whole")),
-        )
-    )
-    return written(chosen.select("lang_key", "source_key", "limits"), "quality-limits")
-
+    chosen = own.join(by_lang, own["lang_key"].eqNullSafe(by_lang["lang_of_level"])).join(merged([], "whole"))
+    limits = F.struct(*[_limits(m, spread).alias(m) for m, spread in MEASURES.items()])
+    return written(chosen.select("lang_key", "source_key", limits.alias("limits")), "quality-limits")
 
-def _limits(sketch: Column, spread: float) -> Column:
-    def of(s: Column) -> Column:
-        quartiles = F.kll_sketch_get_quantile_double(s, F.array(F.lit(0.25), F.lit(0.75)))
-        return let(
-            quartiles,
-            lambda q: F.struct(
-                (q[0] - FENCE * F.greatest(q[1] - q[0], F.lit(spread))).alias("low"),
-                (q[1] + FENCE * F.greatest(q[1] - q[0], F.lit(spread))).alias("high"),
-            ),
-        )
 
-    return let(sketch, of)
+def _limits(measure: str, spread: float) -> Column:
+    """The limits of a group, from its own quartiles and from those blended with the wider levels'."""
 
+    def blended(level: str, wider: Column) -> Column:
+        weight = F.col(f"{level}.n") / (F.col(f"{level}.n") + HALF_WEIGHT)
+        return F.zip_with(F.col(f"{level}.{measure}"), wider, lambda own, other: weight * own + (1 - weight) * other)
 
-def apply_rules(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """Add ``_quality`` (counts, measures, ``base_failed``, ``kept``) to every row of ``docs``.
+    def fences(q: Column) -> Column:
+        room = FENCE * F.greatest(q[1] - q[0], F.lit(spread))
+        return F.struct((q[0] - room).alias("low"), (q[1] + room).alias("high"))
 
-    The texts are measured twice, once for the sketches and once for the
-    verdicts, so that no copy of the texts is written or shuffled in between.
-    """
-    measured = measure(docs, text)
-    measures = written(measured.select(F.col(lang).alias("lang"), F.col(source).alias("source"), "_quality"), "quality-measures")
-    return judge(measured, thresholds(measures), lang, source)
+    own, drawn = fences(F.col(f"own.{measure}")), let(blended("own", blended("wider", F.col(f"whole.{measure}"))), fences)
+    return F.struct(F.least(own["low"], drawn["low"]).alias("low"), F.greatest(own["high"], drawn["high"]).alias("high"))
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -206,6 +190,12 @@ def quality_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of a documents table that pass the rules, with their columns unchanged."""
-    return apply_rules(docs).filter("_quality.kept").drop("_quality")
+def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The rows of a documents table that pass the rules, with their columns unchanged.
+
+    The texts are measured twice, once for the sketches and once for the
+    verdicts, so that no copy of the texts is written or shuffled in between.
+    """
+    measured = measure(boxed(docs), f"row.{text}")
+    measures = written(measured.select(F.col(f"row.{lang}").alias("lang"), F.col(f"row.{source}").alias("source"), "_quality"), "quality-measures")
+    return judge(measured, thresholds(measures), f"row.{lang}", f"row.{source}").filter("_quality.kept").select("row.*")

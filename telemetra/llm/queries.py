@@ -21,9 +21,10 @@ def _remainder(doc_id: str, parts: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts, F.lit(0))
 
 
-def packing_ranks(folder: str | None = None) -> dict[bytes, int]:
+def packing_vocabulary(folder: str | None = None) -> packing.Vocabulary:
     """The byte-level BPE vocabulary that documents are packed with, from the folder that ``TOKENIZER_DIR`` names by default."""
-    return packing.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return packing.read_vocabulary(*[os.path.join(folder, f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")])
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences."""
-    return packing.pack(read_table(spark, data_dir, "documents"), packing_ranks())
+    return packing.pack(read_table(spark, data_dir, "documents"), packing_vocabulary())
 
 
 def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 50 best documents for the text of every benchmark item."""
-    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

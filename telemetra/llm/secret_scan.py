@@ -5,7 +5,8 @@ match of any rule begins.  From these places each rule's own automaton runs
 forward to the longest match; matches of one rule don't overlap and the leftmost
 wins.  Matches that are too short for a credential are dropped.
 
-Positions count code points; ends are exclusive.  Missing texts are empty.
+Positions count code points; ends are exclusive.  Missing texts are empty.  Texts of
+any length take one pass; repeated rows are scanned separately.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}", 24),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\r?\n[A-Za-z0-9+/=]*)*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
 )
 
 

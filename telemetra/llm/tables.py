@@ -17,7 +17,7 @@ SLICE_ROWS = 512
 
 
 def add_columns(df: DataFrame, inputs: Sequence[str], make: Callable[[], Callable[..., Sequence]], fields: str) -> DataFrame:
-    """Append columns that Python computes from slices of rows.
+    """Append columns that Python computes from slices of rows; they replace columns of the same name.
 
     ``inputs`` names columns, or fields of struct columns as ``column.field``.
     ``make`` runs once per task and returns the function; that function takes one
@@ -26,7 +26,8 @@ def add_columns(df: DataFrame, inputs: Sequence[str], make: Callable[[], Callabl
     """
     added = T.StructType.fromDDL(fields)
     arrow = to_arrow_schema(added)
-    schema = T.StructType([*df.schema.fields, *added.fields])
+    kept = [n for n, field in enumerate(df.schema.fields) if field.name not in added.names]
+    schema = T.StructType([*[df.schema.fields[n] for n in kept], *added.fields])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
@@ -35,7 +36,7 @@ def add_columns(df: DataFrame, inputs: Sequence[str], make: Callable[[], Callabl
                 part = batch.slice(start, SLICE_ROWS)
                 results = work(*[_values(part, path) for path in inputs])
                 new = [pa.array(values, type=field.type) for values, field in zip(results, arrow)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=[*part.schema.names, *arrow.names])
+                yield pa.RecordBatch.from_arrays([*[part.column(n) for n in kept], *new], names=schema.names)
 
     return df.mapInArrow(run, schema)
 

@@ -23,8 +23,7 @@ from telemetra.llm.tables import add_columns, written
 
 #: Labelled documents that are learned from, about.
 SAMPLE_ROWS = 20_000
-#: Words that the model may weigh, by how clearly they tell the labels apart.
-FEATURES = 400
+#: How clearly a word must tell the labels apart, in standard deviations, for the model to weigh it.
 LEAST_EVIDENCE = 3.5
 RIDGE = 0.3
 SWAP_PENALTY = 100.0
@@ -60,53 +59,103 @@ def fit_toxicity(texts: DataFrame, text: str = "text", label: str = "toxic") ->
     rate = toxic / n
     held = rows.select(F.explode("words").alias("word"), "label").groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
     evidence = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate) + 0.5)
-    telling = held.select("word", F.abs(evidence).alias("evidence")).filter(F.col("evidence") >= LEAST_EVIDENCE)
-    chosen = [r["word"] for r in telling.orderBy(F.desc("evidence"), "word").limit(FEATURES).collect()]
+    # The sample bounds the number of words.
+    chosen = [r["word"] for r in held.filter(F.abs(evidence) >= LEAST_EVIDENCE).select("word").collect()]
     families = [family.split() for family in IDENTITY_TERMS]
     terms = sorted({*chosen, *(t for family in families for t in family)})
     place = {w: i for i, w in enumerate(terms)}
 
-    wanted = F.array(*[F.lit(t) for t in terms])
-    examples = rows.select("label", F.array_intersect("words", wanted).alias("words")).groupBy("label", "words").count().collect()
-    x = np.zeros((len(examples), len(terms) + 1))
-    x[:, -1] = 1
-    for i, r in enumerate(examples):
-        x[i, [place[w] for w in r["words"]]] = 1
-    y, copies = np.array([r["label"] for r in examples], float), np.array([r["count"] for r in examples], float)
-    weights = _fit(x, y, copies, _swap_differences(x, copies, [[place[t] for t in family] for family in families]))
+    sent = texts.sparkSession.sparkContext.broadcast(place)
+
+    def make_numbers():
+        return lambda words: [[sorted(sent.value[w] for w in ws if w in sent.value) for ws in words]]
+
+    numbered = add_columns(rows, ["words"], make_numbers, "terms array<int>")
+    examples = numbered.groupBy("label", "terms").agg(F.count(F.lit(1)).alias("copies")).orderBy("label", "terms").collect()
+    table = _Examples.of([r["terms"] for r in examples], len(terms))
+    labels, copies = (np.array([r[c] for r in examples], float) for c in ("label", "copies"))
+    swaps = _swap_penalty(table.columns_of(copies), [[place[t] for t in family] for family in families])
+    weights = _fit(table, labels, copies, swaps)
     return ToxicityModel({w.encode(): float(weights[i]) for w, i in place.items() if abs(weights[i]) > 1e-6}, float(weights[-1]))
 
 
-def _swap_differences(x: np.ndarray, copies: np.ndarray, families: list[list[int]]) -> np.ndarray:
-    """The sum over all swaps of the outer product of the changes they make to a text's features."""
-    total = np.zeros((x.shape[1], x.shape[1]))
+class _Examples(NamedTuple):
+    """A table of zeros and ones, as the row and column of every one; the last column is one everywhere."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, terms: list[list[int]], n_terms: int) -> "_Examples":
+        sizes = [len(t) + 1 for t in terms]
+        columns = np.array([c for t in terms for c in (*t, n_terms)], np.int64)
+        return cls(np.repeat(np.arange(len(terms)), sizes), columns, (len(terms), n_terms + 1))
+
+    def rows_of(self, by_column: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the values of its columns."""
+        return np.bincount(self.rows, by_column[self.columns], self.shape[0])
+
+    def columns_of(self, by_row: np.ndarray) -> np.ndarray:
+        """For each column, the sum of the values of its rows."""
+        return np.bincount(self.columns, by_row[self.rows], self.shape[1])
+
+
+def _swap_penalty(mentions: np.ndarray, families: list[list[int]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each family its terms, and the sum over all their swaps of the outer product of the changes they make."""
+    found = []
     for family in families:
-        mentions = copies @ x[:, family]
-        for i, n in zip(family, mentions):
-            for j in family:
-                if i != j and n:
-                    change = np.zeros(x.shape[1])
-                    change[i], change[j] = -1, 1
-                    total += n / (len(family) - 1) * np.outer(change, change)
-    return total
-
-
-def _fit(x: np.ndarray, y: np.ndarray, copies: np.ndarray, swaps: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Newton's method for the logistic loss with a ridge and the penalty on swaps."""
-    ridge = RIDGE * np.eye(x.shape[1])
-    ridge[-1, -1] = 1e-6
-    penalty, weights = ridge + SWAP_PENALTY * swaps, np.zeros(x.shape[1])
+        n = mentions[family] / (len(family) - 1)
+        changes = -(n[:, None] + n)
+        np.fill_diagonal(changes, n * (len(family) - 2) + n.sum())
+        found.append((np.array(family), changes))
+    return found
+
+
+def _fit(x: _Examples, y: np.ndarray, copies: np.ndarray, swaps: list[tuple[np.ndarray, np.ndarray]], rounds: int = 40) -> np.ndarray:
+    """Newton's method for the logistic loss with a ridge and the penalty on swaps; each step by conjugate gradients."""
+    ridge = np.full(x.shape[1], RIDGE)
+    ridge[-1] = 1e-6
+
+    def penalty(weights: np.ndarray) -> np.ndarray:
+        out = ridge * weights
+        for terms, changes in swaps:
+            out[terms] += SWAP_PENALTY * (changes @ weights[terms])
+        return out
+
+    scale = ridge.copy()
+    for terms, changes in swaps:
+        scale[terms] += SWAP_PENALTY * np.diag(changes)
+    weights = np.zeros(x.shape[1])
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (copies * (p - y)) + penalty @ weights
-        curve = (x * (copies * p * (1 - p))[:, None]).T @ x + penalty
-        step = np.linalg.solve(curve, slope)
+        p = 1 / (1 + np.exp(-np.clip(x.rows_of(weights), -30, 30)))
+        spread = copies * p * (1 - p)
+        slope = x.columns_of(copies * (p - y)) + penalty(weights)
+        step = _solve(lambda v: x.columns_of(spread * x.rows_of(v)) + penalty(v), slope, scale + x.columns_of(spread))
         weights -= step / max(1.0, np.abs(step).max() / 2)
-        if np.abs(step).max() < 1e-8:
+        if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
+def _solve(times, wanted: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The vector that the symmetric linear map ``times`` takes to ``wanted``; ``scale`` is the map's diagonal."""
+    found, rest = np.zeros_like(wanted), wanted.copy()
+    ready = rest / scale
+    way, size = ready.copy(), rest @ ready
+    for _ in range(4 * len(wanted)):
+        if size <= 1e-18 * max(1.0, wanted @ (wanted / scale)):
+            break
+        ahead = times(way)
+        length = size / (way @ ahead)
+        found += length * way
+        rest -= length * ahead
+        ready = rest / scale
+        size, before = rest @ ready, size
+        way = ready + size / before * way
+    return found
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Append ``score``, the probability that the text is toxic, to every row."""
     sent = docs.sparkSession.sparkContext.broadcast(model)

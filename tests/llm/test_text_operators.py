@@ -76,6 +76,30 @@ def test_quality_keeps_columns_and_takes_empty_tables(docs, no_docs):
     assert quality.keep_good(no_docs).count() == quality.quality_report(no_docs).count() == 0
 
 
+def test_a_source_is_judged_alike_just_below_and_above_any_size(spark):
+    rng = random.Random(2)
+
+    def rejected(size):
+        rows = [(i, sentence(rng, 80), "en", "news") for i in range(400)]
+        rows += [(1000 + i, " ".join(w + "#" * (i % 3 == 0) for w in rng.choices(WORDS, k=80)), "en", "code") for i in range(size)]
+        got = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+        return got.filter("not kept").count()
+
+    assert rejected(10) == rejected(199) == rejected(201) == 0
+
+
+def test_columns_with_any_names_pass_through(spark):
+    clashing = ["limits", "score", "article", "row", "n_tokens", "lang_key", "spans"]
+    rows = spark.createDataFrame([(i, " ".join(WORDS), "en", "web") for i in range(3)], "doc_id long, text string, lang string, source string")
+    rows = rows.select("*", *[F.lit(i).alias(c) for i, c in enumerate(clashing)])
+    assert quality.keep_good(rows).columns == personal_data.sanitise(rows).columns == near_duplicates.keep_first(rows).columns == rows.columns
+    assert [tuple(r)[4:] for r in quality.keep_good(rows).collect()] == [tuple(range(len(clashing)))] * 3
+    for done in (
+        page_text.extract_articles(rows, "text"), language.predict_languages(rows, None), toxicity.score_toxicity(rows, toxicity.ToxicityModel({}, 0.0)),
+    ):
+        assert len(set(done.columns)) == len(done.columns) and done.count() == 3
+
+
 # ------------------------------------------------------------ near duplicates
 
 
@@ -152,9 +176,9 @@ def test_benchmark_windows_match_a_plain_search(spark, docs, texts, monkeypatch,
 
 def test_packing_places_every_token_once(docs, no_docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
-    ranks = packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    vocabulary = packing.read_vocabulary(os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "byte_bpe_50k.json"))
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    pieces = packing.pack(docs, ranks).toPandas()
+    pieces = packing.pack(docs, vocabulary).toPandas()
     for doc, rows in pieces.sort_values("start").groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[doc] or "", add_special_tokens=False).ids, 0], "<u4")
         assert list(rows["start"]) == [0, *np.cumsum(rows["length"])[:-1]] and rows["length"].sum() == len(ids) == rows["doc_tokens"].iloc[0]
@@ -164,16 +188,16 @@ def test_packing_places_every_token_once(docs, no_docs, texts):
         assert list(rows["offset"]) == [0, *np.cumsum(rows["length"])[:-1]]
     filled = pieces.groupby("sequence_id")["length"].sum()
     assert filled.max() <= packing.WINDOW_TOKENS and (filled < packing.WINDOW_TOKENS).sum() <= 1
-    assert packing.pack(no_docs, ranks).count() == 0
+    assert packing.pack(no_docs, vocabulary).count() == 0
 
 
-def test_very_long_white_space_is_encoded():
+def test_named_tokens_and_very_long_white_space_are_encoded():
     folder = os.environ["TOKENIZER_DIR"]
-    encode = packing.encoder(packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    encode = packing.encoder(packing.read_vocabulary(os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "byte_bpe_50k.json")))
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     gap = " " * 2_000_000
     mixed = "\n\u3000\t " * 30_000
-    for text in [gap, f"one{gap}two", f"one {mixed}'s{mixed}\n2{mixed}", f"{mixed}\x1c{mixed}?"]:
+    for text in [gap, f"one{gap}two", f"one {mixed}'s{mixed}\n2{mixed}", f"{mixed}\x1c{mixed}?", f"one <|endoftext|> two{gap}<|endoftext|><|endoftext|>x", "<|endoftext|"]:
         assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
@@ -273,6 +297,23 @@ def test_revealing_words_are_found_far_from_the_address(spark):
     assert [known[0][s["start"] : s["end"]] for s in spans] == ["Zacharias", "zach@firm.example", "ZACHARIAS"]
 
 
+def test_an_address_in_every_document_is_removed_and_nothing_else(spark):
+    rng = random.Random(13)
+    # A made-up address below texts of mostly rare words.
+    rows = [(i, " ".join([*("".join(rng.choices("abcdefghij", k=7)) for _ in range(40)), *WORDS, "info@firm.example"])) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r["text"] for r in personal_data.sanitise(table).orderBy("doc_id").collect()] == [t.replace("info@firm.example", "[EMAIL]") for _, t in rows]
+
+
+def test_revealing_words_need_not_stand_near_the_address(spark):
+    rng = random.Random(14)
+    varied = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    # A made-up name and address, always far apart.
+    known = [" ".join(["Zacharias", *rng.sample(varied, 40), "zach@firm.example", *rng.sample(varied, 20)]) for _ in range(8)]
+    rows = spark.createDataFrame(list(enumerate(known + [" ".join(rng.sample(varied, 90)) for _ in range(150)])), "doc_id long, text string")
+    assert not any("Zacharias" in r["text"] for r in personal_data.sanitise(rows).collect())
+
+
 # ------------------------------------------------------------ secrets
 
 #: Fragments for made-up credentials.
@@ -291,6 +332,14 @@ def test_secret_scan_matches_one_search_per_rule():
     assert scanner.spans(None) == scanner.spans("") == []
 
 
+def test_a_private_key_is_found_to_its_end():
+    # A made-up key.
+    key = "-----BEGIN RSA PRIVATE KEY-----\nMIIabc+/\r\nxyz0==\n-----END RSA PRIVATE KEY-----"
+    number = [r.kind for r in secret_scan.RULES].index("private_key")
+    spans = secret_scan.Scanner().spans(f"é {key} and more\n{key[:45]}")
+    assert [s for s in spans if s[1] == number] == [(2, number, 2 + len(key)), (12 + len(key), number, 57 + len(key))]
+
+
 def test_minimised_automaton_accepts_the_same_texts():
     patterns = ["a(b|c)*d", "ab?c{2,3}", "[^a]x+"]
     machine = automaton.compile_rules(patterns)
@@ -317,6 +366,22 @@ def test_page_text_is_the_article():
     assert page_text.article_text(None, tree) == page_text.article_text("", tree) == page_text.article_text("<script>x", tree) == ""
 
 
+@pytest.mark.parametrize("name", ["has-sidebar content", "content with-header", "post comments-open", "has-sidebar", "no-ads"])
+def test_names_that_mention_other_parts_of_a_page_do_not_hide_the_text(name):
+    text = " ".join(WORDS * 2)
+    page = f'<div class="{name}"><p>{text}</p><p>{text}</p><div class="site-sidebar"><p>Other stories of this week</p></div></div>'
+    assert page_text.article_text(page, page_text.article_tree()) == f"{text}\n{text}"
+
+
+@pytest.mark.parametrize(
+    ("inside", "seen"),
+    [("<svg-icon></svg-icon>", ""), ('<video-player src="a>b">', ""), ('<svg width="1"/>', ""), ("<svg/>", ""), ("<svg><path/>x</svg>", ""), ("<math><mi>x</mi></math>", "x ")],
+)
+def test_elements_in_a_sentence_hide_nothing_after_them(inside, seen):
+    page = f"<article><p>{' '.join(WORDS)} {inside} and on.</p><p>More text here.</p></article>"
+    assert page_text.article_text(page, page_text.article_tree()) == f"{' '.join(WORDS)} {seen}and on.\nMore text here."
+
+
 def test_pages_without_an_article_element_are_judged_by_text_and_links():
     body = "".join(f"<p>{' '.join(WORDS * 2)}.</p>" for _ in range(3))
     page = f'<ul><li><a href="/">Home</a><li><a href="/n">News</a></ul>{body}<ul><li><a href="/x">Next</a><li><a href="/y">Last</a></ul>'
@@ -339,6 +404,26 @@ def test_languages_of_held_out_texts(spark, no_docs):
     assert {r["lang_pred"] for r in language.predict_languages(new, None).collect()} == {"und"}
 
 
+def test_a_rare_script_of_a_language_is_kept_and_wrong_labels_are_not(spark):
+    rng = random.Random(17)
+    scripts = {"latin": WORDS, "cyrillic": "река камень окно сад рынок письмо зима серебро мост свеча лес гавань музей ракета".split()}
+    other = "fenêtre rivière château jardin marché hiver pièce été où déjà garçon forêt musée crayon".split()
+    rows = [(" ".join(rng.choices(scripts["cyrillic" if i % 20 == 0 else "latin"], k=20)), "sr") for i in range(400)]
+    rows += [(" ".join(rng.choices(WORDS if i % 20 == 0 else other, k=20)), "fr") for i in range(400)]  # a twentieth has the wrong label
+    model = language.fit_languages(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string"))
+    tests = spark.createDataFrame([(i, " ".join(rng.choices(w, k=20))) for i, w in enumerate([*scripts.values(), other] * 9)], "doc_id long, text string")
+    got = [r["lang_pred"] for r in language.predict_languages(tests, model).orderBy("doc_id").collect()]
+    assert got == ["sr", "sr", "fr"] * 9
+
+
+def test_toxicity_weighs_rare_words_too(spark):
+    rng = random.Random(18)
+    insults = [f"insult{i}" for i in range(600)]
+    rows = [(" ".join([*rng.sample(WORDS, 12), *(insults[3 * (i // 2) % 600 : 3 * (i // 2) % 600 + 3] if i % 2 else [])]), i % 2) for i in range(12_000)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(w.encode() in model.weights for w in insults)
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     rng = random.Random(8)
     rows = []
