@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import decontamination, near_duplicates, packing, personal_data, quality
-from telemetra.llm.queries import packing_ranks
+from telemetra.llm.queries import packing_vocabulary
 from telemetra.llm.tables import written
 from telemetra.workspace import read_table
 
@@ -38,7 +38,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
-    return packing.pack(docs, packing_ranks())
+    return packing.pack(docs, packing_vocabulary())
 
 
 STAGES = [
