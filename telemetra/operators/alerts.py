@@ -18,28 +18,37 @@ from telemetra.functions.columns import ntz_literal
 SUBSCRIBER_BLOCK = 10_000
 
 
-def route_alerts(alerts: DataFrame, subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deliveries of each alert to its vehicle's subscribers and to all-vehicle subscribers.
+def deliver_alerts(alerts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each alert once per subscriber of its vehicle and once per subscriber of all vehicles.
 
-    Returns ``(deliveries, per_alert)`` where per_alert counts messages and
-    distinct subscribers.  The per-vehicle side is an equi-join.  Every alert
+    The alert's columns are kept; ``subscriber_id`` and ``channel`` are added.
+    The per-vehicle side is an equi-join.  Every alert
     goes to every all-vehicle subscriber: those are gathered in blocks of about
     ``SUBSCRIBER_BLOCK``, and each alert meets each block by its number.
     """
     subs = subscriptions.select("subscriber_id", "vehicle_id").distinct()
-    per_vehicle = alerts.select("alert_id", "vehicle_id").join(
-        subs.filter(F.col("vehicle_id").isNotNull()), "vehicle_id"
-    ).select("alert_id", "subscriber_id", F.lit("vehicle").alias("channel"))
+    per_vehicle = alerts.join(subs.filter(F.col("vehicle_id").isNotNull()), "vehicle_id").select(
+        *alerts.columns, "subscriber_id", F.lit("vehicle").alias("channel")
+    )
     everyone = subs.filter(F.col("vehicle_id").isNull()).select("subscriber_id").distinct()
     blocks = max(1, -(-everyone.count() // SUBSCRIBER_BLOCK))
     listed = everyone.groupBy(F.pmod(F.xxhash64("subscriber_id"), F.lit(blocks)).alias("_block")).agg(
         F.collect_list("subscriber_id").alias("_ids")
     )
-    numbered = alerts.select("alert_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("_block"))
+    numbered = alerts.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("_block"))
     to_all = numbered.join(listed, "_block").select(
-        "alert_id", F.explode("_ids").alias("subscriber_id"), F.lit("all").alias("channel")
+        *alerts.columns, F.explode("_ids").alias("subscriber_id"), F.lit("all").alias("channel")
     )
-    deliveries = per_vehicle.unionByName(to_all)
+    return per_vehicle.unionByName(to_all)
+
+
+def route_alerts(alerts: DataFrame, subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deliveries of each alert to its vehicle's subscribers and to all-vehicle subscribers.
+
+    Returns ``(deliveries, per_alert)`` where per_alert counts messages and
+    distinct subscribers.
+    """
+    deliveries = deliver_alerts(alerts.select("alert_id", "vehicle_id"), subscriptions).drop("vehicle_id")
     per_alert = deliveries.groupBy("alert_id").agg(
         F.count(F.lit(1)).alias("messages_sent"), F.countDistinct("subscriber_id").alias("subscribers_reached")
     )

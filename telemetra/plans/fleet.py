@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from telemetra import config
 from telemetra.functions.sensors import interaction_columns, time_feature_columns, tire_columns
-from telemetra.operators import cleaning, history, quality, readings as rd, scaling
+from telemetra.operators import cleaning, forecast, history, quality, readings as rd, scaling
 from telemetra.sources.maintenance import normalise_records
 from telemetra.workspace import read_table, run_path
 
@@ -376,3 +376,9 @@ def latest_window_features(spark: SparkSession, data_dir: str, window: int = 10)
 def days_since_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole days from each reading back to its vehicle's last maintenance."""
     return rd.days_since_maintenance(_readings(spark, data_dir), _history(spark, data_dir))
+
+
+def vehicle_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's condition, use and history up to every day it reported, and whether it fails in the next 30 days."""
+    logs = cleaning.nan_as_null(_clean_logs(spark, data_dir))
+    return forecast.vehicle_day_features(_series(spark, data_dir), logs, _history(spark, data_dir))

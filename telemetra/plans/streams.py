@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.streaming import jobs
-from telemetra.workspace import checkpoint_root, run_path
+from telemetra.streaming import alert_delivery, jobs
+from telemetra.workspace import checkpoint_root, read_table, run_path
 
 
 def _source(data_dir: str, name: str) -> str:
@@ -77,3 +77,15 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [spark.read.parquet(f"{out}/{name}").drop("batch") for name, _ in fan.processors]
     return parts[0].unionByName(parts[1]).select("processor", "position", "batch_id", "key", "rows")
 
+
+def stream_alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise alerts from the predictions as they arrive, store each and deliver it once to every subscriber."""
+    source = _source(data_dir, "prediction_log")
+    schema = spark.read.parquet(source).schema
+    out = run_path(spark, "alert_delivery")
+    for _ in range(2):
+        predictions = jobs.table_stream(spark, source, schema)
+        alert_delivery.deliver_stream(predictions, read_table(spark, data_dir, "alert_subscriptions"), out, f"{out}/_checkpoint")
+    return alert_delivery.read_output(spark, out, "deliveries", alert_delivery.DELIVERIES).select(
+        "prediction_id", "subscriber_id", "channel", "vehicle_id", "alert_type", "severity", "message"
+    )
