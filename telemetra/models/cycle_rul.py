@@ -2,9 +2,9 @@
 
 Training fits up to ``max_rounds`` boosting rounds on the training units,
 reads the validation error after every round (``evaluateEachIteration``),
-picks the best round under the patience rule and refits that many rounds
-with the same seed (rounds are deterministic in the seed, so the refit equals
-the prefix of the long fit).  The fitted pipeline (assembler and trees) is
+picks the best round under the patience rule and cuts the ensemble after it.
+Later trees have no part in earlier ones, so what is left equals a fit of that many
+rounds.  The fitted pipeline (assembler and trees) is
 saved with its ordered feature names, parameters and metrics.
 """
 
@@ -14,13 +14,13 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra import config
 from telemetra.functions.columns import asymmetric_penalty, clip, cycle_urgency
-from telemetra.models.store import is_saved, load_metadata, save_metadata
+from telemetra.models.store import load_latest, new_version, save_metadata
 
 #: Boosting rounds between two checkpoints of the running predictions; writing them takes as long as several rounds on small data.
 CHECKPOINT_ROUNDS = 50
@@ -64,25 +64,33 @@ def best_round(errors: list[float], patience: int) -> int:
     return best_i + 1
 
 
+def first_rounds(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The ensemble's first ``rounds`` trees with their weights, as a model of its own."""
+    context = SparkSession.getActiveSession().sparkContext
+    whole = model._java_obj
+    trees = context._gateway.new_array(context._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = context._gateway.new_array(context._jvm.double, rounds)
+    for n, (tree, weight) in enumerate(zip(whole.trees()[:rounds], whole.treeWeights()[:rounds])):
+        trees[n], weights[n] = tree, weight
+    cut = context._jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights, whole.numFeatures())
+    return model._copyValues(GBTRegressionModel(cut)._resetUid(model.uid))
+
+
 def fit(train: DataFrame, valid: DataFrame | None, features=config.MODEL_FEATURES, params: BoostParams | None = None,
         label: str = "rul") -> tuple[PipelineModel, int]:
-    """Fit with early stopping on ``valid``; returns the refitted pipeline and the chosen round count."""
+    """Fit with early stopping on ``valid``; returns the pipeline and the chosen round count."""
     p = params or BoostParams()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     labelled = train.withColumn("label", F.col(label).cast("double"))
     tr = assembler.transform(labelled).select("features", "label")
     tr = tr.repartition(training_partitions(tr)).cache()
-    if valid is None or valid.isEmpty():
-        # no validation units (tiny fleets): keep every round
-        rounds = p.max_rounds
-        trees = _regressor(p, rounds).fit(tr)
-    else:
-        long_fit = _regressor(p, p.max_rounds).fit(tr)
-        va = assembler.transform(valid.withColumn("label", F.col(label).cast("double"))).select("features", "label")
-        errors = long_fit.evaluateEachIteration(va, "squared")
-        rounds = best_round(list(errors), p.patience)
-        trees = long_fit if rounds == p.max_rounds else _regressor(p, rounds).fit(tr)
+    trees, rounds = _regressor(p, p.max_rounds).fit(tr), p.max_rounds
     tr.unpersist()
+    # without validation units (tiny fleets) every round stays
+    if valid is not None and not valid.isEmpty():
+        va = assembler.transform(valid.withColumn("label", F.col(label).cast("double"))).select("features", "label")
+        rounds = best_round(list(trees.evaluateEachIteration(va, "squared")), p.patience)
+        trees = first_rounds(trees, rounds)
     return PipelineModel(stages=[assembler, trees]), rounds
 
 
@@ -104,8 +112,26 @@ def rmse_mae_score(df: DataFrame, pred: str, truth: str) -> dict:
     return {"rmse": r["rmse"], "mae": r["mae"], "asymmetric_score": r["score"]}
 
 
-def train_and_save(spark: SparkSession, dataset: DataFrame, path: str, params: BoostParams | None = None) -> dict:
-    """Fit on the train split, stop early on validation, evaluate, save model and metadata."""
+def split_errors(model: PipelineModel, dataset: DataFrame) -> DataFrame:
+    """The model's errors on each split of a prepared dataset: counts, RMSE, MAE, summed penalty, mean and spread.
+
+    Predictions for test engines are clipped to the range of the labels, others are as the model gives them.
+    """
+    scored = model.transform(dataset)
+    predicted = F.when(F.col("split") == "test", clip(F.col("prediction"), 0.0, float(config.RUL_CLIP))).otherwise(F.col("prediction"))
+    rows = scored.select("split", "unit_number", (predicted - F.col("rul")).alias("error"))
+    found = rows.groupBy("split").agg(
+        F.count_distinct("unit_number").alias("units"), F.count(F.lit(1)).alias("row_count"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg(F.abs("error")).alias("mae"),
+        F.sum(asymmetric_penalty("error")).alias("asymmetric_score"), F.avg("error").alias("mean_error"),
+        F.stddev_pop("error").alias("std_error"),
+    )
+    splits = dataset.sparkSession.createDataFrame([(s,) for s in ("train", "validation", "test")], "split string")
+    return splits.join(found, "split", "left").fillna(0, ["units", "row_count"])
+
+
+def train_and_save(spark: SparkSession, dataset: DataFrame, home: str, params: BoostParams | None = None) -> None:
+    """Fit on the train split, stop early on validation, evaluate, save model and metadata as a new version."""
     p = params or BoostParams()
     ds = dataset.cache()
     train = ds.filter(F.col("split") == "train")
@@ -118,7 +144,8 @@ def train_and_save(spark: SparkSession, dataset: DataFrame, path: str, params: B
             metrics[name] = rmse_mae_score(model.transform(part), "prediction", "rul")
     scored_test = score(model, test)
     metrics["test"] = rmse_mae_score(scored_test, "rul_clipped", "rul")
-    model.write().overwrite().save(f"{path}/model")
+    path = new_version(home)
+    model.write().save(f"{path}/model")
     meta = {
         "model_name": "cycle_rul_gbt",
         "feature_names": list(config.MODEL_FEATURES),
@@ -131,12 +158,9 @@ def train_and_save(spark: SparkSession, dataset: DataFrame, path: str, params: B
     }
     save_metadata(spark, path, meta)
     ds.unpersist()
-    return meta
-
-
-def load(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
-    return PipelineModel.load(f"{path}/model"), load_metadata(spark, path)
 
 
-def saved(spark: SparkSession, path: str) -> bool:
-    return is_saved(spark, path)
+def load(spark: SparkSession, home: str) -> tuple[PipelineModel, dict] | None:
+    """The newest saved model with its metadata, if there is one."""
+    meta = load_latest(spark, home)
+    return meta and (PipelineModel.load(f"{meta['path']}/model"), meta)

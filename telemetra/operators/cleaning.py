@@ -192,20 +192,22 @@ def clean_operational_logs(logs: DataFrame) -> DataFrame:
 
 
 def clean_sensor_readings(
-    readings: DataFrame, factor: float = 1.5
+    readings: DataFrame, factor: float = 1.5, arrivals: bool = False
 ) -> tuple[DataFrame, list[tuple[str, int]], dict[str, int]]:
     """The full reading cleaning chain, returning rows, removals per step and imputed counts.
 
     Order: NaN to null and a default tire list; exact copies removed; medians
     imputed; non-rpm columns capped at Tukey fences; out-of-range rows dropped.
+    With ``arrivals`` every row keeps the smallest ``ingest_seq`` of its copies.
     """
-    data = readings.select(*config.READING_COLUMNS)
+    data = readings.select(*config.READING_COLUMNS, *["ingest_seq"] * arrivals)
     coerced = nan_as_null(data).withColumn(
         "tire_pressure",
         F.coalesce(F.col("tire_pressure"), F.array(*[F.lit(v) for v in config.DEFAULT_TIRE_PRESSURE])),
     )
     # several statistics passes follow: materialise the distinct rows once in the checkpoint folder
-    deduped = cut_lineage(coerced.dropDuplicates())
+    distinct = coerced.groupBy(*config.READING_COLUMNS).agg(F.min("ingest_seq").alias("ingest_seq")) if arrivals else coerced.dropDuplicates()
+    deduped = cut_lineage(distinct)
     stats = deduped.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in config.READING_NUMERIC],

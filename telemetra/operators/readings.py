@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra import config
+from telemetra.functions.sensors import interaction_columns, time_feature_columns, tire_columns
 from telemetra.operators import series
 
 KEY = ["vehicle_id"]
@@ -158,6 +159,22 @@ def chunk_frame_stats(
     return inputs.groupBy("vehicle_id", "_series_chunk").applyInPandas(compute, schema)
 
 
+def sensor_features(clean: DataFrame) -> DataFrame:
+    """Cleaned readings with calendar, rolling, rate, interaction, tire and shape features.
+
+    ``clean`` is a stored table with an ``ingest_seq``, which orders equal timestamps; the
+    rolling, rate and shape statistics come from one chunked pass per vehicle series and
+    are joined back by it.
+    """
+    stats = chunk_frame_stats(
+        clean,
+        shape=(config.SHAPE_SENSORS, config.ROLLING_SIZES),
+        moments=(config.ROLLING_SENSORS, config.ROLLING_SIZES),
+        rates=config.ROC_SENSORS,
+    )
+    return clean.join(stats, "ingest_seq").select("*", *time_feature_columns(), *interaction_columns(), *tire_columns())
+
+
 def daily_mileage(readings: DataFrame) -> DataFrame:
     """Last minus first mileage of each vehicle's day (order: timestamp, ingest_seq)."""
     ok = readings.filter(F.col("mileage").isNotNull() & ~F.isnan("mileage"))

@@ -171,24 +171,12 @@ def sensor_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned readings with calendar, rolling, rate, interaction, tire and shape features.
 
     The cleaned table is written first with a row id (it has no arrival
-    column, so equal timestamps of one vehicle are ordered by that id); the
-    rolling, rate and shape statistics then come from one chunked pass per
-    vehicle series and are joined back by the id.
+    column, so equal timestamps of one vehicle are ordered by that id).
     """
     kept, _, _ = cleaning.clean_sensor_readings(_readings(spark, data_dir))
     path = run_path(spark, "sensor_features")
     kept.withColumn("ingest_seq", F.monotonically_increasing_id()).write.parquet(f"{path}/clean")
-    clean = spark.read.parquet(f"{path}/clean")
-    stats = rd.chunk_frame_stats(
-        clean,
-        shape=(config.SHAPE_SENSORS, config.ROLLING_SIZES),
-        moments=(config.ROLLING_SENSORS, config.ROLLING_SIZES),
-        rates=config.ROC_SENSORS,
-    )
-    out = clean.join(stats, "ingest_seq").select(
-        "*", *time_feature_columns(), *interaction_columns(), *tire_columns()
-    ).drop("ingest_seq")
-    out.write.parquet(f"{path}/features")
+    rd.sensor_features(spark.read.parquet(f"{path}/clean")).drop("ingest_seq").write.parquet(f"{path}/features")
     return spark.read.parquet(f"{path}/features")
 
 

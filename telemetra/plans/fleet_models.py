@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from telemetra import config
 from telemetra.functions.columns import calendar_urgency
-from telemetra.models import classifier, isolation, reconstruction, sequence
-from telemetra.models.store import is_saved, load_metadata, save_metadata
+from telemetra.models import boosting, classifier, isolation, reconstruction, sequence
+from telemetra.models.cycle_rul import training_partitions
+from telemetra.models.store import load_latest, load_metadata, new_version, save_metadata
 from telemetra.operators import cleaning, history, readings as rd
 from telemetra.operators.features import apply_sequence_scaling, fit_sequence_scaling
 from telemetra.operators.quantiles import exact_quantiles
 from telemetra.sources.maintenance import normalise_records
-from telemetra.workspace import checkpoint_root, model_path, read_table, run_path
+from telemetra.workspace import checkpoint_root, cut_lineage, model_path, read_table, run_path
 
 SEQ_LEN, SEQ_STRIDE = 10, 5
 
@@ -37,27 +38,20 @@ def _history(spark, data_dir):
 
 # ---------------------------------------------------------------- sequence remaining life
 
-def _labelled_windows(spark, data_dir) -> DataFrame:
+def _labelled_windows(spark: SparkSession, series: DataFrame, hist: DataFrame) -> DataFrame:
     """Sliding windows with the target at their last reading and the split of that reading, materialised."""
-    series = _series(spark, data_dir)
-    hist = _history(spark, data_dir)
-    windows = rd.sliding_sequences(series, SEQ_LEN, SEQ_STRIDE)
-    labels = history.label_calendar_rul(series, hist).select("ingest_seq", "rul_days")
-    splits = history.split_ordered(series).select("ingest_seq", "split")
-    joined = windows.join(labels.withColumnRenamed("ingest_seq", "end_ingest_seq"), "end_ingest_seq").join(
-        splits.withColumnRenamed("ingest_seq", "end_ingest_seq"), "end_ingest_seq"
-    ).filter(F.col("rul_days").isNotNull())
     path = run_path(spark, "sequence_windows")
-    joined.write.parquet(path)
-    return spark.read.parquet(path)
+    labelled = history.split_ordered(history.label_calendar_rul(series, hist)).drop("next_failure_date", "rul_category")
+    labelled.write.parquet(f"{path}/readings")
+    rows = spark.read.parquet(f"{path}/readings")
+    ends = rows.filter("rul_days is not null").select(F.col("ingest_seq").alias("end_ingest_seq"), "rul_days", "split")
+    rd.sliding_sequences(rows, SEQ_LEN, SEQ_STRIDE).join(ends, "end_ingest_seq").write.parquet(f"{path}/windows")
+    return spark.read.parquet(f"{path}/windows")
 
 
-def ensure_sequence_model(spark: SparkSession, data_dir: str) -> dict:
-    checkpoint_root(spark)
-    path = model_path(spark, data_dir, "sequence_rul")
-    if is_saved(spark, path):
-        return load_metadata(spark, path)
-    windows = _labelled_windows(spark, data_dir).cache()
+def _train_sequence(spark: SparkSession, windows: DataFrame, home: str) -> dict:
+    """Fit scaler and regressor on the training windows and save them as a new version."""
+    windows = windows.cache()
     train = windows.filter(F.col("split") == "train")
     if train.isEmpty():
         raise ValueError("no labelled training windows")
@@ -78,16 +72,24 @@ def ensure_sequence_model(spark: SparkSession, data_dir: str) -> dict:
         "metrics": {"validation_rmse": m["rmse"], "validation_mae": m["mae"], "validation_windows": m["n"],
                     "training_windows": train.count()},
     }
-    save_metadata(spark, path, meta)
+    save_metadata(spark, new_version(home), meta)
     windows.unpersist()
     return meta
 
 
+def ensure_sequence_model(spark: SparkSession, data_dir: str) -> dict:
+    """The newest saved sequence model; trained first if there is none."""
+    checkpoint_root(spark)
+    home = model_path(spark, data_dir, "sequence_rul")
+    return load_latest(spark, home) or _train_sequence(spark, _labelled_windows(spark, _series(spark, data_dir), _history(spark, data_dir)), home)
+
+
 def train_sequence_rul(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation windows with actual and predicted days to the next failure."""
-    meta = ensure_sequence_model(spark, data_dir)
-    windows = _labelled_windows(spark, data_dir).filter(F.col("split") == "validation")
-    scaled = sequence.design(apply_sequence_scaling(windows, [tuple(s) for s in meta["scaling"]]))
+    """Train the sequence model; validation windows with actual and predicted days to the next failure."""
+    checkpoint_root(spark)
+    windows = _labelled_windows(spark, _series(spark, data_dir), _history(spark, data_dir))
+    meta = _train_sequence(spark, windows, model_path(spark, data_dir, "sequence_rul"))
+    scaled = sequence.design(apply_sequence_scaling(windows.filter(F.col("split") == "validation"), [tuple(s) for s in meta["scaling"]]))
     pred = sequence.predict(scaled, np.array(meta["coefficients"]), ["vehicle_id", "end_row", "rul_days"])
     return pred.select(
         "vehicle_id", "end_row", F.col("rul_days").cast("bigint").alias("actual_rul_days"),
@@ -113,7 +115,7 @@ def rul_interval(spark: SparkSession, data_dir: str, members: int = 100, seed: i
     """Bagged ensemble: mean, population std and a 1.96-std band per vehicle's latest window."""
     meta = ensure_sequence_model(spark, data_dir)
     stats = [tuple(s) for s in meta["scaling"]]
-    windows = _labelled_windows(spark, data_dir).filter(F.col("split") == "train")
+    windows = _labelled_windows(spark, _series(spark, data_dir), _history(spark, data_dir)).filter(F.col("split") == "train")
     scaled = sequence.design(apply_sequence_scaling(windows, stats))
     coefs = sequence.fit(scaled, "rul_days", members=members, seed=seed, bootstrap=True)
     pred = sequence.predict(_latest_design(spark, data_dir, meta), coefs, ["vehicle_id"])
@@ -131,30 +133,39 @@ def rul_interval(spark: SparkSession, data_dir: str, members: int = 100, seed: i
 
 # ---------------------------------------------------------------- reconstruction anomalies
 
-def ensure_reconstruction_model(spark: SparkSession, data_dir: str, k: int = 3) -> dict:
-    checkpoint_root(spark)
-    path = model_path(spark, data_dir, f"reconstruction_k{k}")
-    if is_saved(spark, path):
-        return load_metadata(spark, path)
-    filled, med = reconstruction.prepared_readings(read_table(spark, data_dir, "sensor_readings"))
-    filled = filled.cache()
-    model = reconstruction.fit(filled, k)
-    model["medians"] = med
-    errors = reconstruction.reconstruct(reconstruction.training_rows(filled), model).select("ingest_seq", "error")
-    thr = reconstruction.threshold(errors)
+def _train_reconstruction(spark: SparkSession, train: DataFrame, medians: dict, home: str, k: int = 3) -> dict:
+    """Fit scaler, components and threshold on the training readings and save them as a new version."""
+    train = train.cache()
+    model = reconstruction.fit(train, k)
+    model["medians"] = medians
+    thr = reconstruction.threshold(reconstruction.reconstruct(train, model).select("ingest_seq", "error"))
+    path = new_version(home)
     reconstruction.save(spark, path, model, thr)
-    filled.unpersist()
+    train.unpersist()
     return load_metadata(spark, path)
 
 
+def _fit_reconstruction(spark: SparkSession, data_dir: str, k: int) -> dict:
+    checkpoint_root(spark)
+    filled, med = reconstruction.prepared_readings(read_table(spark, data_dir, "sensor_readings"))
+    train = reconstruction.training_rows(cut_lineage(filled))
+    return _train_reconstruction(spark, train, med, model_path(spark, data_dir, f"reconstruction_k{k}"), k)
+
+
+def ensure_reconstruction_model(spark: SparkSession, data_dir: str, k: int = 3) -> dict:
+    """The newest saved reconstruction model; trained first if there is none."""
+    checkpoint_root(spark)
+    return load_latest(spark, model_path(spark, data_dir, f"reconstruction_k{k}")) or _fit_reconstruction(spark, data_dir, k)
+
+
 def _filled(spark, data_dir, meta):
     filled, _ = reconstruction.prepared_readings(read_table(spark, data_dir, "sensor_readings"), meta["model"]["medians"])
     return filled
 
 
 def train_reconstruction_model(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Training readings (normal by the z-score rule) with their reconstruction error."""
-    meta = ensure_reconstruction_model(spark, data_dir, k)
+    """Train the model; its training readings (normal by the z-score rule) with their reconstruction error."""
+    meta = _fit_reconstruction(spark, data_dir, k)
     rows = reconstruction.training_rows(_filled(spark, data_dir, meta))
     return reconstruction.reconstruct(rows, meta["model"]).select("ingest_seq", "error")
 
@@ -173,13 +184,17 @@ def _detected(spark, data_dir) -> DataFrame:
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-reading error, flag and score; the summary (count, rate, mean score, mean error per feature) is written beside it."""
-    det = _detected(spark, data_dir)
+    path = run_path(spark, "anomalies")
+    residuals = [f"_r_{c}" for c in reconstruction.FEATURES]
+    found = _detected(spark, data_dir).select("ingest_seq", "error", "is_anomaly", "score_ratio", "anomaly_score", *residuals)
+    found.write.parquet(f"{path}/readings")
+    det = spark.read.parquet(f"{path}/readings")
     summary = det.agg(
         F.count_if("is_anomaly").alias("anomalies"), F.avg(F.col("is_anomaly").cast("double")).alias("anomaly_rate"),
         F.avg("anomaly_score").alias("mean_score"),
         *[F.avg(F.col(f"_r_{c}") * F.col(f"_r_{c}")).alias(f"mean_error_{c}") for c in reconstruction.FEATURES],
     )
-    summary.write.json(run_path(spark, "anomaly_summary"))
+    summary.write.json(f"{path}/summary")
     return det.select("ingest_seq", "error", "is_anomaly", "score_ratio", "anomaly_score")
 
 
@@ -192,7 +207,8 @@ def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_forest(spark: SparkSession, data_dir: str, trees: int = 100, sample_size: int = 256,
                      contamination: float = 0.1) -> DataFrame:
     """Isolation-forest scores of every deduplicated reading; flags above the training 90th percentile."""
-    filled, _ = reconstruction.prepared_readings(read_table(spark, data_dir, "sensor_readings"))
+    checkpoint_root(spark)
+    filled = cut_lineage(reconstruction.prepared_readings(read_table(spark, data_dir, "sensor_readings"))[0])
     train = reconstruction.training_rows(filled)
     stats = train.agg(*[F.avg(f"_f_{c}").alias(f"m_{c}") for c in reconstruction.FEATURES],
                       *[F.stddev_pop(f"_f_{c}").alias(f"s_{c}") for c in reconstruction.FEATURES]).first()
@@ -204,12 +220,14 @@ def isolation_forest(spark: SparkSession, data_dir: str, trees: int = 100, sampl
     size = nodes.attrs["sample_size"]
     path = run_path(spark, "isolation_forest")
     spark.createDataFrame(nodes).coalesce(1).write.parquet(f"{path}/trees")
-    train_scores = isolation.score(train_z, zcols, nodes, size, ["ingest_seq"])
+    # Every reading is scored once; the cut, the range and the result read the stored scores.
+    isolation.score(reconstruction.standardise(filled, mean, std), zcols, nodes, size, ["ingest_seq"]).write.parquet(f"{path}/scores")
+    scored = spark.read.parquet(f"{path}/scores")
+    train_scores = scored.join(train.select("ingest_seq"), "ingest_seq", "left_semi")
     cut = exact_quantiles(train_scores, ["raw_score"], [1.0 - contamination])["raw_score"][1.0 - contamination]
     save_metadata(spark, path, {"model_name": "isolation_forest", "feature_names": list(reconstruction.FEATURES),
                                 "parameters": {"trees": trees, "sample_size": size, "contamination": contamination},
                                 "threshold": cut, "mean": mean, "std": std})
-    scored = isolation.score(reconstruction.standardise(filled, mean, std), zcols, nodes, size, ["ingest_seq"])
     scored = scored.withColumn("is_anomaly", F.col("raw_score") > F.lit(cut))
     rng = scored.agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi"))
     return scored.crossJoin(F.broadcast(rng)).select(
@@ -221,23 +239,25 @@ def isolation_forest(spark: SparkSession, data_dir: str, trees: int = 100, sampl
 
 # ---------------------------------------------------------------- failure classifiers
 
-def _training_set(spark, data_dir) -> DataFrame:
-    ts = history.failure_training_set(_series(spark, data_dir), _history(spark, data_dir))
+def _training_set(spark: SparkSession, series: DataFrame, hist: DataFrame) -> DataFrame:
     path = run_path(spark, "failure_training_set")
-    ts.write.parquet(path)
+    history.failure_training_set(series, hist).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def ensure_classifiers(spark: SparkSession, data_dir: str, target: str = "failure_type") -> dict:
-    """Fit (or load) every candidate for the target; metadata lists classes and accuracies."""
-    checkpoint_root(spark)
-    path = model_path(spark, data_dir, f"classifier_{target}")
-    if is_saved(spark, path):
-        return load_metadata(spark, path)
-    data, classes = classifier.prepared(classifier.split(_training_set(spark, data_dir)), target)
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training_set(spark, _series(spark, data_dir), _history(spark, data_dir))
+
+
+def _train_classifiers(spark: SparkSession, records: DataFrame, home: str, target: str = "failure_type") -> dict:
+    """Fit every candidate for the target and save them as a new version; its metadata lists classes and accuracies."""
+    data, classes = classifier.prepared(classifier.split(records), target)
     if len(classes) < 2:
         raise ValueError(f"{target} has a single class; a classifier needs at least two")
-    results = classifier.train_candidates(data.cache(), classes)
+    path = new_version(home)
+    data = data.cache()
+    results = classifier.train_candidates(data, classes)
+    data.unpersist()
     for r in results:
         classifier.save_candidate(r["candidate"], r["model"], f"{path}/{r['candidate']}")
     meta = {
@@ -252,16 +272,20 @@ def ensure_classifiers(spark: SparkSession, data_dir: str, target: str = "failur
                        "logistic_regression": {"max_iter": 1000}},
     }
     save_metadata(spark, path, meta)
-    return meta
+    return {**meta, "path": path}
 
 
-def _load(spark, data_dir, meta, name):
-    path = model_path(spark, data_dir, f"classifier_{meta['target']}")
-    return classifier.load_candidate(name, f"{path}/{name}")
+def ensure_classifiers(spark: SparkSession, data_dir: str, target: str = "failure_type") -> dict:
+    """The newest saved classifiers of the target; trained first if there are none."""
+    checkpoint_root(spark)
+    home = model_path(spark, data_dir, f"classifier_{target}")
+    return load_latest(spark, home) or _train_classifiers(spark, _records(spark, data_dir), home, target)
 
 
 def train_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    meta = ensure_classifiers(spark, data_dir)
+    """Train all candidates and report their validation accuracy and which one is selected."""
+    checkpoint_root(spark)
+    meta = _train_classifiers(spark, _records(spark, data_dir), model_path(spark, data_dir, "classifier_failure_type"))
     return spark.createDataFrame(
         [(c["candidate"], c["position"], c["validation_accuracy"], c["selected"]) for c in meta["candidates"]],
         "candidate string, position int, validation_accuracy double, selected boolean",
@@ -274,8 +298,8 @@ def _prob_map(classes):
 
 def _scored(spark, data_dir, meta, name, data=None) -> DataFrame:
     if data is None:
-        data, _ = classifier.prepared(_training_set(spark, data_dir), meta["target"])
-    return classifier.class_probabilities(name, _load(spark, data_dir, meta, name), data)
+        data, _ = classifier.prepared(_records(spark, data_dir), meta["target"])
+    return classifier.class_probabilities(name, classifier.load_candidate(name, f"{meta['path']}/{name}"), data)
 
 
 def classify_failures(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -298,7 +322,7 @@ def classify_failures(spark: SparkSession, data_dir: str, threshold: float = 0.5
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = ensure_classifiers(spark, data_dir)
     name = meta["selected"]
-    imp = classifier.importance(name, _load(spark, data_dir, meta, name))
+    imp = classifier.importance(name, classifier.load_candidate(name, f"{meta['path']}/{name}"))
     df = spark.createDataFrame(imp, "feature string, importance double")
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature")).cast("int"))
 
@@ -310,10 +334,10 @@ def voting_ensemble(spark: SparkSession, data_dir: str, voting: str = "soft") ->
     if len(ranked) < 2:
         raise ValueError("voting needs at least two fitted candidates")
     classes = meta["classes"]
-    data, _ = classifier.prepared(_training_set(spark, data_dir), meta["target"])
+    data, _ = classifier.prepared(_records(spark, data_dir), meta["target"])
     out = data.select("record_id", "features", "label")
     for i, c in enumerate(ranked):
-        out = classifier.class_probabilities(c["candidate"], _load(spark, data_dir, meta, c["candidate"]), out)
+        out = classifier.class_probabilities(c["candidate"], classifier.load_candidate(c["candidate"], f"{meta['path']}/{c['candidate']}"), out)
         out = out.withColumnRenamed("_probs", f"_p{i}").withColumnRenamed("_pred", f"_c{i}")
     k = len(ranked)
     if voting == "soft":
@@ -354,10 +378,11 @@ def multi_target_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """Stratified folds: within each class, records go round-robin to folds in seeded-hash order."""
-    data, classes = classifier.prepared(_training_set(spark, data_dir), "failure_type")
+    data, classes = classifier.prepared(_records(spark, data_dir), "failure_type")
     w = Window.partitionBy("failure_type").orderBy(F.md5(F.concat(F.lit(f"{seed}:"), F.col("record_id"))), "record_id")
     data = data.withColumn("fold", ((F.row_number().over(w) - 1) % folds + 1).cast("int")).cache()
     jobs = [(name, k) for name in classifier.CANDIDATES for k in range(1, folds + 1)]
+    boosted = boosting.fit_without(data.coalesce(training_partitions(data)), len(classes), range(1, folds + 1))
 
     train = {k: classifier.for_fitting(data.filter(F.col("fold") != k)) for k in range(1, folds + 1)}
 
@@ -366,7 +391,7 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, folds: int = 5
         held = data.filter(F.col("fold") == k)
         if held.isEmpty():
             return (name, k, 0, None, None)
-        model = classifier.fit_candidate(name, train[k], len(classes))
+        model = boosted[k - 1] if name == "gradient_boosting" else classifier.fit_candidate(name, train[k], len(classes))
         pred = classifier.class_probabilities(name, model, held).select(
             F.lit("m").alias("model_name"), F.col("label").alias("actual"), F.col("_pred").alias("predicted"))
         from telemetra.operators.metrics import classification_metrics
@@ -390,18 +415,35 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, folds: int = 5
 # ---------------------------------------------------------------- end to end
 
 def fleet_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the three fleet models and report their row counts and headline metric."""
-    seq = ensure_sequence_model(spark, data_dir)
-    rec = ensure_reconstruction_model(spark, data_dir)
-    cls = ensure_classifiers(spark, data_dir)
-    ts = _training_set(spark, data_dir)
-    valid = classifier.split(ts).filter("_valid").count()
-    sel = next(c for c in cls["candidates"] if c["selected"])
+    """Clean the readings, build their features and train the three fleet models on them; row counts and headline metric of each.
+
+    The models get homes of their own, apart from those that single training jobs fit on readings as landed.
+    """
+    checkpoint_root(spark)
+    path = run_path(spark, "fleet_training")
+    clean, _, _ = cleaning.clean_sensor_readings(read_table(spark, data_dir, "sensor_readings"), arrivals=True)
+    clean.write.parquet(f"{path}/clean")
+    rd.sensor_features(spark.read.parquet(f"{path}/clean")).write.parquet(f"{path}/features")
+    readings, hist = spark.read.parquet(f"{path}/features"), _history(spark, data_dir)
+
+    seq = _train_sequence(spark, _labelled_windows(spark, readings, hist), model_path(spark, data_dir, "fleet_sequence_rul"))["metrics"]
+
+    labelled = history.split_ordered(rd.zscore_anomaly_labels(readings))
+    labelled.select("ingest_seq", "split", "is_anomaly").write.parquet(f"{path}/sides")
+    sides = spark.read.parquet(f"{path}/sides")
+    normal = readings.join(sides.filter("split = 'train' and is_anomaly = 0"), "ingest_seq", "left_semi")
+    medians = cleaning.median_values(normal, reconstruction.FEATURES)
+    rec = _train_reconstruction(spark, reconstruction.with_inputs(normal, medians), medians, model_path(spark, data_dir, "fleet_reconstruction"))
+    held_out = sides.filter("split = 'validation'").count()
+
+    records = _training_set(spark, readings, hist)
+    cls = _train_classifiers(spark, records, model_path(spark, data_dir, "fleet_classifier"))
+    selected = next(c for c in cls["candidates"] if c["selected"])
+    n_valid = classifier.split(records).filter("_valid").count()
     rows = [
-        ("sequence_rul_linear", "rul", seq["metrics"]["training_windows"], seq["metrics"]["validation_windows"],
-         "validation_rmse", seq["metrics"]["validation_rmse"]),
-        ("reconstruction_pca", "anomaly", rec["threshold"]["n"], 0, "threshold", rec["threshold"]["threshold"]),
-        (f"failure_{sel['candidate']}", "failure", ts.count() - valid, valid, "validation_accuracy", sel["validation_accuracy"]),
+        ("sequence_rul_linear", "rul", seq["training_windows"], seq["validation_windows"], "validation_rmse", seq["validation_rmse"]),
+        ("reconstruction_pca", "anomaly", rec["threshold"]["n"], held_out, "threshold", rec["threshold"]["threshold"]),
+        (f"failure_{selected['candidate']}", "failure", records.count() - n_valid, n_valid, "validation_accuracy", selected["validation_accuracy"]),
     ]
     return spark.createDataFrame(rows, "model_name string, task string, training_rows bigint, validation_rows bigint, metric string, value double")
 
@@ -454,10 +496,10 @@ def persist_models(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.append(("cycle_rul_gbt", cyc_meta["feature_names"], json.dumps(cyc_meta["parameters"], sort_keys=True), same))
 
     name = cls["selected"]
-    model = _load(spark, data_dir, cls, name)
+    model = classifier.load_candidate(name, f"{cls['path']}/{name}")
     classifier.save_candidate(name, model, f"{path}/classifier")
     reloaded = classifier.load_candidate(name, f"{path}/classifier")
-    data, _ = classifier.prepared(_training_set(spark, data_dir), "failure_type")
+    data, _ = classifier.prepared(_records(spark, data_dir), "failure_type")
     p1 = classifier.class_probabilities(name, model, data).select("record_id", F.col("_probs").alias("a"))
     p2 = classifier.class_probabilities(name, reloaded, data).select("record_id", F.col("_probs").alias("b"))
     same = p1.join(p2, "record_id").filter(~F.col("a").eqNullSafe(F.col("b"))).isEmpty()

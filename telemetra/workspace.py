@@ -69,13 +69,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds; none if it doesn't exist."""
+    hpath, fs = _file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def run_path(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job; never an existing one."""
     return os.path.join(_base(spark), "telemetra", "runs", job, uuid.uuid4().hex)
 
 
 def model_path(spark: SparkSession, data_dir: str, model: str) -> str:
-    """Stable home of a model trained on a data folder, shared by training and scoring jobs."""
+    """Stable home of the versions of a model trained on a data folder, shared by training and scoring jobs."""
     return os.path.join(_base(spark), "telemetra", "models", dataset_tag(spark, data_dir), model)
 
 

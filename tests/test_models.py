@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from telemetra.models import boosting, classifier, isolation, sequence
+from telemetra.models import cycle_rul
 from telemetra.models.cycle_rul import best_round
 
 
@@ -14,6 +15,49 @@ def test_best_round_stops_after_patience():
     assert best_round([5.0] * 4, patience=30) == 1
 
 
+def _engines(spark, units=6, cycles=40):
+    """Made-up engines whose first feature grows towards failure."""
+    rnd = np.random.default_rng(1)
+    rows = [
+        (u, t, "train" if u % 3 else "validation", cycles - t, float(t + rnd.normal()), float(rnd.normal())) for u in range(units) for t in range(1, cycles + 1)
+    ]
+    return spark.createDataFrame(rows, "unit_number long, time_in_cycles int, split string, rul int, a double, b double")
+
+
+def test_the_first_rounds_of_an_ensemble_equal_a_shorter_fit(spark):
+    data = _engines(spark).repartition(1).cache()
+    fits = [cycle_rul.fit(data, None, ["a", "b"], cycle_rul.BoostParams(max_rounds=n))[0] for n in (9, 4)]
+    cut = cycle_rul.first_rounds(fits[0].stages[1], 4)
+    assert cut.getNumTrees == 4 and cut.getStepSize() == fits[0].stages[1].getStepSize()
+    scored = cut.transform(fits[0].stages[0].transform(data))
+    short = fits[1].transform(data)
+    assert [r["prediction"] for r in scored.collect()] == [r["prediction"] for r in short.collect()]
+
+
+def test_early_stopping_keeps_the_best_rounds(spark, tmp_path):
+    data = _engines(spark).cache()
+    train, valid = data.filter("split = 'train'"), data.filter("split = 'validation'")
+    params = cycle_rul.BoostParams(max_rounds=40, step_size=0.5, patience=3)
+    model, rounds = cycle_rul.fit(train, valid, ["a", "b"], params)
+    assert 1 <= rounds < 40 and model.stages[1].getNumTrees == rounds
+    model.write().overwrite().save(f"{tmp_path}/model")
+    again = type(model).load(f"{tmp_path}/model")
+    assert [r["prediction"] for r in again.transform(valid).collect()] == [r["prediction"] for r in model.transform(valid).collect()]
+
+
+def test_split_errors_keep_their_laws(spark):
+    data = _engines(spark)
+    model, _ = cycle_rul.fit(data.filter("split = 'train'"), None, ["a", "b"], cycle_rul.BoostParams(max_rounds=3))
+    found = {r["split"]: r for r in cycle_rul.split_errors(model, data).collect()}
+    assert (found["test"]["units"], found["test"]["row_count"], found["test"]["rmse"]) == (0, 0, None)
+    scored = model.transform(data).filter("split = 'validation'").select("prediction", "rul").toPandas()
+    errors = scored["prediction"] - scored["rul"]
+    row = found["validation"]
+    assert (row["units"], row["row_count"]) == (2, 80)
+    want = [np.sqrt((errors**2).mean()), errors.abs().mean(), np.where(errors < 0, np.exp(-errors / 13), np.exp(errors / 10)).sum() - 80, errors.mean(), errors.std(ddof=0)]
+    assert np.allclose([row[c] for c in ("rmse", "mae", "asymmetric_score", "mean_error", "std_error")], want)
+
+
 def _windows(spark, n=300, seed=3):
     rnd = np.random.default_rng(seed)
     rows = []
@@ -41,6 +85,13 @@ def test_bagged_members_do_not_depend_on_partitioning(spark):
     assert np.allclose(a, b)
 
 
+def test_bootstrap_weights_are_poisson_draws():
+    draws = sequence._weights(np.arange(20_000), 5, 42, True)
+    assert np.allclose(draws.mean(axis=0), 1, atol=0.03) and np.allclose(draws.var(axis=0), 1, atol=0.05)
+    assert np.abs(np.corrcoef(draws.T) - np.eye(5)).max() < 0.03
+    assert np.array_equal(draws[::2], sequence._weights(np.arange(0, 20_000, 2), 5, 42, True))
+
+
 def test_isolation_forest_isolates_planted_outliers(spark):
     rnd = np.random.default_rng(7)
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rnd.normal(size=(500, 2)))]
@@ -62,6 +113,21 @@ def test_boosted_classes_separate_planted_groups(spark):
     assert all(abs(sum(r["_probs"]) - 1) < 1e-9 for r in scored.select("_probs").collect())
 
 
+def test_boosting_does_not_depend_on_partitions_and_leaves_folds_out(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "STORED_ROUNDS", 2)
+    rnd = np.random.default_rng(9)
+    x = rnd.normal(size=(300, 9))
+    rows = [(f"R{i}", "ab"[int(v[0] + v[1] > 0)], i % 3, *map(float, v)) for i, v in enumerate(x)]
+    data, _ = classifier.prepared(spark.createDataFrame(rows, ["record_id", "kind", "fold", *classifier.FEATURES]), "kind")
+    whole = boosting.fit_without(data.repartition(1), 2, [0, 2], rounds=5, depth=2)
+    spread = boosting.fit_without(data.repartition(5), 2, [0, 2], rounds=5, depth=2)
+    assert all(np.allclose(a["value"], b["value"]) and a["feature"] == b["feature"] for s, t in zip(whole, spread) for a, b in zip(s, t))
+    alone = boosting.fit(data.filter("fold <> 2"), 2, rounds=5, depth=2)
+    p = [r["p"] for r in data.select(boosting.probabilities(alone).alias("p")).collect()]
+    q = [r["p"] for r in data.select(boosting.probabilities(whole[1]).alias("p")).collect()]
+    assert np.abs(np.array(p) - np.array(q)).max() < 0.2  # the bins come from all rows
+
+
 def test_boosting_learns_an_interaction_and_survives_saving(spark, tmp_path):
     rnd = np.random.default_rng(5)
     x = rnd.normal(size=(600, len(classifier.FEATURES)))
