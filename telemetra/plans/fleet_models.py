@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from telemetra import config
 from telemetra.functions.columns import calendar_urgency
-from telemetra.models import boosting, classifier, isolation, reconstruction, sequence
+from telemetra.models import boosting, classifier, isolation, reconstruction, saved_network, sequence
 from telemetra.models.cycle_rul import training_partitions
 from telemetra.models.store import load_latest, load_metadata, new_version, save_metadata
 from telemetra.operators import cleaning, history, readings as rd
@@ -111,6 +111,13 @@ def score_sequence_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def saved_network_scoring(spark: SparkSession, data_dir: str, network: str) -> DataFrame:
+    """Each vehicle's remaining days by a network of the caller's own, from its latest window; ``network`` is the file's path."""
+    latest = rd.latest_sequence(_series(spark, data_dir), SEQ_LEN)
+    scored = saved_network.score_sequences(latest, network, SEQ_LEN, len(config.SEQUENCE_FEATURES), name="rul_days")
+    return scored.select("vehicle_id", "last_ingest_seq", "rul_days")
+
+
 def rul_interval(spark: SparkSession, data_dir: str, members: int = 100, seed: int = 42) -> DataFrame:
     """Bagged ensemble: mean, population std and a 1.96-std band per vehicle's latest window."""
     meta = ensure_sequence_model(spark, data_dir)

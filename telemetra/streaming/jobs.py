@@ -79,30 +79,65 @@ def ingest_messages(spark: SparkSession, source: str, out: str, checkpoint: str)
 # ---------------------------------------------------------------- recent-reading buffer
 
 BUFFER_SCHEMA = "vehicle_id string, ingest_seq bigint, timestamp timestamp_ntz, buffer_pos int"
-BUFFER_STATE = "ingest_seq array<bigint>, timestamp array<timestamp_ntz>"
+BUFFER_STATE = "ingest_seq array<bigint>, timestamp array<timestamp_ntz>, received_at array<timestamp_ntz>, cleared_at timestamp_ntz"
+_ARRIVAL = ["ingest_seq", "timestamp", "received_at"]
+
+
+def _newest(size: int):
+    """Reduce a partition to rows that can still be in a buffer: each vehicle's ``size`` latest arrivals and latest clearing."""
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            clears = rows["cleared_at"].notna()
+            latest = rows[~clears].sort_values("ingest_seq", ascending=False).groupby("vehicle_id", sort=False).head(size)
+            cleared = rows[clears].sort_values("cleared_at", ascending=False).groupby("vehicle_id", sort=False).head(1)
+            held = pd.concat([latest, cleared], ignore_index=True)
+        if held is not None:
+            yield held
+
+    return reduce
 
 
 def _buffer_fn(size: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            seqs, times = state.get
-            held = pd.DataFrame({"ingest_seq": list(seqs), "timestamp": list(times)})
-        else:
-            held = pd.DataFrame({"ingest_seq": pd.Series(dtype="int64"), "timestamp": pd.Series(dtype="datetime64[us]")})
-        new = [b[["ingest_seq", "timestamp"]] for b in batches]
-        allrows = pd.concat([held, *new], ignore_index=True) if new else held
-        # arrival order is ingest_seq; keep the newest `size`
-        kept = allrows.drop_duplicates("ingest_seq").nlargest(size, "ingest_seq")
-        state.update((kept["ingest_seq"].astype("int64").tolist(), list(pd.to_datetime(kept["timestamp"]).dt.to_pydatetime())))
-        out = kept.assign(vehicle_id=key[0], buffer_pos=np.arange(1, len(kept) + 1, dtype="int32"))
+        *columns, cleared = state.get if state.exists else ([], [], [], None)
+        held = pd.DataFrame(dict(zip(_ARRIVAL, columns))).astype({"ingest_seq": "int64", "timestamp": "datetime64[us]", "received_at": "datetime64[us]"})
+        for batch in batches:
+            new = batch.loc[batch["cleared_at"].isna(), _ARRIVAL].astype(held.dtypes)
+            # arrival order is ingest_seq; keep the newest `size`
+            held = pd.concat([held, new], ignore_index=True).drop_duplicates("ingest_seq").nlargest(size, "ingest_seq")
+            times = [t for t in (cleared, batch["cleared_at"].max()) if not pd.isna(t)]
+            cleared = max(map(pd.Timestamp, times), default=None)
+        moments = [list(held[c].dt.to_pydatetime()) for c in ("timestamp", "received_at")]
+        state.update((held["ingest_seq"].tolist(), *moments, None if cleared is None else cleared.to_pydatetime()))
+        # Cleared readings keep their place, so that no older ones move up.
+        out = held[held["received_at"] > cleared] if cleared is not None else held
+        if out.empty:
+            out = pd.DataFrame({"ingest_seq": pd.Series([None], dtype="Int64"), "timestamp": pd.Series([pd.NaT], dtype="datetime64[us]")})
+        out = out.assign(vehicle_id=key[0], buffer_pos=np.arange(1, len(out) + 1, dtype="int32"))
         yield out[["vehicle_id", "ingest_seq", "timestamp", "buffer_pos"]]
 
     return update
 
 
-def recent_buffer_stream(readings: DataFrame, size: int = 1000) -> DataFrame:
-    """Per-vehicle state of the ``size`` latest arrivals; each update emits the vehicle's whole buffer."""
-    return readings.select("vehicle_id", "ingest_seq", "timestamp").groupBy("vehicle_id").applyInPandasWithState(
+def recent_buffer_stream(readings: DataFrame, size: int = 1000, clearings: DataFrame | None = None) -> DataFrame:
+    """Per-vehicle state of the ``size`` latest arrivals; each update emits the vehicle's whole buffer.
+
+    ``clearings`` is a stream of ``vehicle_id`` and ``cleared_at``: it empties that
+    vehicle's buffer of what was received until then.  Rows that can't be in a buffer are
+    dropped before the shuffle, and those that arrive for one vehicle are taken batch by
+    batch.  An empty buffer is emitted as one row without a reading.
+    """
+    received = "received_at" if "received_at" in readings.columns else "timestamp"
+    never = F.lit(None).cast("timestamp_ntz").alias("cleared_at")
+    events = readings.select("vehicle_id", "ingest_seq", "timestamp", F.col(received).alias("received_at"), never)
+    if clearings is not None:
+        # A number in place of a null keeps the column whole in pandas.
+        clears = clearings.filter("cleared_at is not null").select("vehicle_id", F.lit(-1).cast("bigint").alias("ingest_seq"), "cleared_at")
+        events = events.unionByName(clears, allowMissingColumns=True)
+    return events.mapInPandas(_newest(size), events.schema).groupBy("vehicle_id").applyInPandasWithState(
         _buffer_fn(size), BUFFER_SCHEMA, BUFFER_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -116,7 +151,7 @@ def latest_versions(emitted: DataFrame, key: list[str]) -> DataFrame:
 def latest_buffers(emitted: DataFrame) -> DataFrame:
     """The final buffer of each vehicle: its rows from the last batch that emitted it."""
     last = emitted.groupBy("vehicle_id").agg(F.max("batch").alias("batch"))
-    return emitted.join(last, ["vehicle_id", "batch"]).drop("batch")
+    return emitted.join(last, ["vehicle_id", "batch"]).filter("ingest_seq is not null").drop("batch")
 
 
 # ---------------------------------------------------------------- continuous cycle scoring

@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators.readings import recent_by_arrival
@@ -40,6 +41,31 @@ def test_recent_buffer_across_batches_and_restart(spark):
     assert a == b
 
 
+@pytest.mark.parametrize("clears_first", [True, False])
+def test_clearing_one_vehicle_whatever_comes_first(spark, clears_first):
+    root = tempfile.mkdtemp(prefix="clearing-")
+    t0, minute = datetime(2025, 3, 1), timedelta(minutes=1)
+    # made-up readings: received in order of ingest_seq, some with much older timestamps
+    rows = [("ABC"[i % 3], t0 + (i - 30 * (i % 7 == 0)) * minute, i, t0 + i * minute) for i in range(1, 91)]
+    clears = [("A", t0 + 40 * minute), ("A", t0 + 75 * minute), ("B", t0 + 500 * minute), ("unknown", t0), ("a", t0 + 500 * minute), ("C", None)]
+    schemas = ["vehicle_id string, timestamp timestamp_ntz, ingest_seq bigint, received_at timestamp_ntz", "vehicle_id string, cleared_at timestamp_ntz"]
+    parts = [(rows[60:], 0), (rows[:60], 0), (clears[1:], 1), (clears[:1], 1)]
+    for kind in range(2):
+        spark.createDataFrame([], schemas[kind]).coalesce(1).write.parquet(f"{root}/{kind}/none")
+    for n, (part, kind) in enumerate(parts[::-1] if clears_first else parts):
+        spark.createDataFrame(part, schemas[kind]).coalesce(1).write.parquet(f"{root}/{kind}/{n}")
+        readings, commands = [spark.readStream.schema(schemas[k]).option("recursiveFileLookup", True).parquet(f"{root}/{k}") for k in range(2)]
+        emitted = jobs.recent_buffer_stream(readings, 10, commands)
+        jobs.run_available(emitted, f"{root}/_cp", jobs._batch_writer(root, lambda b: {"emitted": b}), "update")
+    got = jobs.latest_buffers(spark.read.parquet(f"{root}/emitted")).collect()
+    want = []
+    for vehicle in "ABC":
+        latest = sorted((r for r in rows if r[0] == vehicle), key=lambda r: -r[2])[:10]
+        until = max((t for v, t in clears if v == vehicle and t), default=t0)
+        want += [(vehicle, r[2], r[1], n) for n, r in enumerate((r for r in latest if r[3] > until), 1)]
+    assert sorted(map(tuple, got)) == sorted(want) and {w[0] for w in want} == {"A", "C"}
+
+
 def test_message_ingest_restart_has_no_duplicates(spark):
     root = tempfile.mkdtemp(prefix="ingest-")
     src = os.path.join(root, "messages")
