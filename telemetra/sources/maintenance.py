@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra import config
+from telemetra.sources.blocks import json_records
 
 RAW_SCHEMA = (
     "record_id string, vehicle_id string, date string, maintenance_type string, failure_type string, "
@@ -125,35 +126,13 @@ def read_maintenance_json(spark: SparkSession, path: str, layout: str = "auto")
     """Raw records from JSON exports: a top-level array, a ``{"records": [...]}`` envelope
     or JSON Lines.
 
-    ``layout="lines"`` reads JSON Lines with the splittable line reader, the
-    right choice for large exports.  ``"auto"`` reads each file whole and
-    recognises the array and envelope forms, falling back to lines; array and
-    envelope files cannot be split, so each is parsed by one task.
+    ``layout="lines"`` reads JSON Lines with Spark's own line reader.  ``"auto"`` takes all
+    three forms, cutting the text between records, so that several tasks read one large file.
     """
     if layout == "lines":
         return spark.read.schema(RAW_SCHEMA).json(path)
-    text = spark.read.text(path, wholetext=True)
-    element = RAW_SCHEMA
-    arr_schema = f"array<struct<{_struct_fields(element)}>>"
-    env_schema = f"struct<records: {arr_schema}>"
-    body = F.trim("value")
-    as_array = F.from_json(body, arr_schema)
-    as_env = F.from_json(body, env_schema)["records"]
-    docs = text.select(
-        F.when(body.startswith("["), as_array)
-        .when(body.startswith("{") & as_env.isNotNull(), as_env)
-        .alias("_recs"),
-        body.alias("_body"),
-    )
-    whole = docs.filter(F.col("_recs").isNotNull()).select(F.inline("_recs"))
-    lines = (
-        docs.filter(F.col("_recs").isNull())
-        .select(F.explode(F.split("_body", "\n")).alias("_line"))
-        .filter(F.trim("_line") != "")
-        .select(F.from_json("_line", f"struct<{_struct_fields(element)}>").alias("_r"))
-        .select("_r.*")
-    )
-    return whole.unionByName(lines)
+    records = json_records(spark, path, "records")
+    return records.select(F.from_json("record", f"struct<{_struct_fields(RAW_SCHEMA)}>").alias("_r")).select("_r.*")
 
 
 def _struct_fields(schema: str) -> str:

@@ -1,7 +1,9 @@
 """Parsers on hand-written odd inputs: parts lists, log lines, sensor payloads, registry replay."""
 
+import json
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators.alerts import registry_snapshot
@@ -117,3 +119,49 @@ def test_log_lines_with_tabs_quotes_and_trailing_text(spark):
     good, bad = parse_log_lines(df)
     assert sorted((r["line_no"], r["speed"]) for r in good.collect()) == [(0, 1.0), (1, 2.0)]
     assert sorted(r["line_no"] for r in bad.collect()) == [2, 3]
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are cut into blocks of a few lines, each read by a task of its own."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "300b")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_lines_keep_their_numbers_when_several_tasks_read_a_file(spark, tmp_path, small_blocks):
+    from telemetra.sources.blocks import read_pieces
+    from telemetra.sources.logs import read_text_logs
+
+    # made-up log lines, some blank or malformed, one with a carriage return
+    line = '[2025-03-01 00:00:%02d] V-%d stop: {"speed": %d}'
+    lines = [line % (i % 60, i, i) if i % 5 else "" if i % 2 else "no event é\r" for i in range(1, 200)]
+    (tmp_path / "a b+c.log").write_bytes("\n".join(lines).encode())
+    (tmp_path / "two.log").write_bytes(("\n".join(lines[:50]) + "\n").encode())
+    (tmp_path / "empty.log").write_bytes(b"")
+    (tmp_path / "other.txt").write_bytes(lines[0].encode())
+    assert read_pieces(spark, str(tmp_path), "\n", "*.log").select("_file", "_block").distinct().count() > 20
+    good, bad = read_text_logs(spark, str(tmp_path))
+    got = {(r["source_file"], r["line_no"]): int(r["speed"]) for r in good.collect()}
+    assert got == {(name, i): i for name, n in (("a b+c.log", 199), ("two.log", 50)) for i in range(1, n + 1) if i % 5}
+    assert {(r["source_file"], r["line_no"]) for r in bad.collect()} == {(name, i) for name, n in (("a b+c.log", 199), ("two.log", 50)) for i in range(10, n + 1, 10)}
+
+
+@pytest.mark.parametrize("layout", ["array", "envelope", "pretty", "lines", "empty"])
+def test_json_records_are_cut_between_tasks(spark, tmp_path, small_blocks, layout):
+    from telemetra.sources.blocks import json_records
+
+    # made-up records with braces, quotes and backslashes in their texts, and with nested objects
+    notes = ["plain", "a } b", "{", "}{", 'say "x}"', "back\\", 'end\\"', "},{", "é\n}"]
+    records = [{"id": i, "notes": notes[i % len(notes)], "more": {"x": [{}, {"y": i}]} if i % 4 == 0 else None} for i in range(120)]
+    if layout == "empty":
+        records = []
+    text = {
+        "array": json.dumps(records), "envelope": json.dumps({"records": records}), "pretty": json.dumps({"records": records}, indent=2, ensure_ascii=False),
+        "lines": "\n".join(map(json.dumps, records)) + "\n", "empty": "[]",
+    }[layout]
+    (tmp_path / "records.json").write_text(text, encoding="utf-8")
+    got = [json.loads(r["record"]) for r in json_records(spark, str(tmp_path), "records").collect()]
+    assert sorted(got, key=lambda r: r["id"]) == records
