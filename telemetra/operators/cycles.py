@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra import config
@@ -72,13 +72,13 @@ def split_units(
     and the seed, never on row order or partitioning.
     """
     units = cycles.select(unit).distinct()
-    ranked = units.withColumn(
-        "_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(unit).cast("string")))
-    ).withColumn("_rank", F.row_number().over(Window.orderBy("_h", unit)))
-    total = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
-    return ranked.select(
+    hashed = units.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(unit).cast("string"))))
+    # three hex digits make 4096 buckets of about equal size
+    ranked = series.number_rows(hashed, [], ["_h", unit], F.substring("_h", 1, 3), "_rank")
+    total = units.agg(F.count(F.lit(1)).alias("_total"))
+    return ranked.crossJoin(F.broadcast(total)).select(
         unit,
-        F.when(F.col("_rank") <= F.floor(total * F.lit(val_fraction)), F.lit("validation"))
+        F.when(F.col("_rank") <= F.floor(F.col("_total") * F.lit(val_fraction)), F.lit("validation"))
         .otherwise(F.lit("train"))
         .alias("split"),
     )
@@ -91,10 +91,9 @@ def attach_rul_truth(test_cycles: DataFrame, truth: DataFrame) -> DataFrame:
     of units and truth lines differ.
     """
     units = unit_lengths(test_cycles, ["unit_number"])
-    ranked_units = units.withColumn("_k", F.row_number().over(Window.orderBy("unit_number")))
-    ranked_truth = truth.select(
-        F.row_number().over(Window.orderBy("line_no")).alias("_k"), F.col("rul").cast("int").alias("rul")
-    )
+    ranked_units = series.number_rows(units, [], ["unit_number"], series.block_bucket("unit_number"), "_k")
+    lines = truth.select("line_no", F.col("rul").cast("int").alias("rul"))
+    ranked_truth = series.number_rows(lines, [], ["line_no"], series.block_bucket("line_no"), "_k").drop("line_no")
     counts = (
         units.agg(F.count(F.lit(1)).alias("n")).crossJoin(truth.agg(F.count(F.lit(1)).alias("m"))).first()
     )

@@ -306,14 +306,9 @@ def split_ordered(readings: DataFrame, fraction: float = 0.8) -> DataFrame:
 
     rows = numbered(readings, "_row")
     sizes = readings.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "vehicle_id",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("vehicle_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-        F.sum("_n").over(Window.partitionBy(F.lit(1))).alias("_total"),
-    )
-    pos = rows.join(offsets, "vehicle_id").withColumn("_pos", F.col("_off") + F.col("_row"))
+    # ids with the same first characters share a bucket
+    offsets = series.sums_before(sizes, "_n", "vehicle_id", F.substring("vehicle_id", 1, 9), "_off", "_total")
+    pos = rows.join(offsets.drop("_n"), "vehicle_id").withColumn("_pos", F.col("_off") + F.col("_row"))
     return pos.withColumn(
         "split",
         F.when(F.col("_pos") <= F.floor(F.col("_total") * F.lit(fraction)), F.lit("train")).otherwise(

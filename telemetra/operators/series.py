@@ -51,7 +51,7 @@ def number_rows(
     bucket: Column,
     name: str = "row_no",
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its key in ``order``.
+    """Add ``name``: the 1-based position of each row within its key in ``order``; without a key, in the whole table.
 
     ``bucket`` must not decrease along ``order`` within a key.
     """
@@ -79,6 +79,23 @@ def number_rows(
     return joined.select(*out_cols, (F.col("_offset") + F.col(_LOCAL)).cast("bigint").alias(name))
 
 
+def sums_before(df: DataFrame, value: str, order: str, bucket: Column, name: str, total: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all rows of the table that come earlier in ``order``, and ``total``, that over all rows.
+
+    Rows are summed inside their buckets, and the small table of bucket totals
+    carries the sums on; ``bucket`` must not decrease along ``order``.
+    """
+    here = Window.partitionBy(_B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
+    placed = df.withColumn(_B, bucket)
+    totals = placed.groupBy(F.col(_B).alias("_ob")).agg(F.sum(value).alias("_total"))
+    carried = totals.select(
+        "_ob", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried"), F.sum("_total").over(Window.partitionBy()).alias(total)
+    )
+    joined = placed.withColumn(_LOCAL, F.coalesce(F.sum(value).over(here), F.lit(0))).join(carried, F.col(_B).eqNullSafe(F.col("_ob")))
+    return joined.select(*df.columns, (F.col("_carried") + F.col(_LOCAL)).alias(name), total)
+
+
 def with_chunks(df: DataFrame, row_no: str, halo: int, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Assign rows to chunks of ``chunk_rows`` and copy each chunk's last ``halo`` rows forward.
 
