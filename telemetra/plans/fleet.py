@@ -170,12 +170,11 @@ def zscore_anomaly_labels(spark: SparkSession, data_dir: str, threshold: float =
 def sensor_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned readings with calendar, rolling, rate, interaction, tire and shape features.
 
-    The cleaned table is written first with a row id (it has no arrival
-    column, so equal timestamps of one vehicle are ordered by that id).
+    Equal timestamps of one vehicle are in order of first arrival.
     """
-    kept, _, _ = cleaning.clean_sensor_readings(_readings(spark, data_dir))
+    kept, _, _ = cleaning.clean_sensor_readings(_readings(spark, data_dir), arrivals=True)
     path = run_path(spark, "sensor_features")
-    kept.withColumn("ingest_seq", F.monotonically_increasing_id()).write.parquet(f"{path}/clean")
+    kept.write.parquet(f"{path}/clean")
     rd.sensor_features(spark.read.parquet(f"{path}/clean")).drop("ingest_seq").write.parquet(f"{path}/features")
     return spark.read.parquet(f"{path}/features")
 

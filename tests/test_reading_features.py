@@ -29,3 +29,23 @@ def test_days_since_maintenance(spark):
     got = sorted(tuple(r) for r in days_since_maintenance(readings, history).collect() if r["vehicle_id"] == "a")
     late = (at(5, 13), 1)
     assert [(r[0], r[2], r[3]) for r in got] == [(1, None, None), (2, at(2), 3), (3, at(5, 13), 0), (4, *late), (5, *late)]
+
+
+def test_feature_table_matches_plain_rolling_statistics(spark, small_dir):
+    from telemetra.operators import cleaning
+    from telemetra.plans import fleet
+    from telemetra.workspace import read_table
+
+    clean = cleaning.clean_sensor_readings(read_table(spark, small_dir, "sensor_readings"), arrivals=True)[0].toPandas()
+    clean = clean.sort_values(["vehicle_id", "timestamp", "ingest_seq"])
+    by_vehicle = clean.groupby("vehicle_id", sort=False)
+    clean["mean"] = by_vehicle["engine_temp"].transform(lambda x: x.rolling(10, min_periods=1).mean())
+    clean["high"] = by_vehicle["rpm"].transform(lambda x: x.rolling(60, min_periods=1).max())
+    clean["rate"] = by_vehicle["oil_pressure"].diff().fillna(0)
+    got = fleet.sensor_feature_build(spark, small_dir).toPandas()
+    assert len(got) == len(clean)
+    names = {"mean": "engine_temp_rolling_mean_10", "high": "rpm_rolling_max_60", "rate": "oil_pressure_roc"}
+    keys = ["vehicle_id", "timestamp", "engine_temp", "rpm", "oil_pressure", "mileage"]
+    both = [f.sort_values([*keys, *c]) for f, c in ((clean, list(names)), (got, list(names.values())))]
+    for plain, name in names.items():
+        assert abs(both[0][plain].to_numpy() - both[1][name].to_numpy()).max() < 1e-6
