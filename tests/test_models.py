@@ -1,5 +1,7 @@
 """Model laws on planted data: early stopping, linear recovery, bagging bands, isolation, reconstruction."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -45,6 +47,15 @@ def test_early_stopping_keeps_the_best_rounds(spark, tmp_path):
     assert [r["prediction"] for r in again.transform(valid).collect()] == [r["prediction"] for r in model.transform(valid).collect()]
 
 
+def test_early_stopping_works_in_side_threads(spark):
+    data = _engines(spark).cache()
+    train, valid = data.filter("split = 'train'"), data.filter("split = 'validation'")
+    params = cycle_rul.BoostParams(max_rounds=3, step_size=0.5, patience=1)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fits = list(pool.map(lambda _: cycle_rul.fit(train, valid, ["a", "b"], params), range(2)))
+    assert all(model.stages[1].getNumTrees == rounds for model, rounds in fits)
+
+
 def test_split_errors_keep_their_laws(spark):
     data = _engines(spark)
     model, _ = cycle_rul.fit(data.filter("split = 'train'"), None, ["a", "b"], cycle_rul.BoostParams(max_rounds=3))
