@@ -154,3 +154,16 @@ def test_boosting_learns_an_interaction_and_survives_saving(spark, tmp_path):
     classifier.save_candidate("gradient_boosting", models, f"{tmp_path}/model")
     again = classifier.load_candidate("gradient_boosting", f"{tmp_path}/model")
     assert again == models
+
+
+def test_boosted_classes_are_saved_and_loaded_in_side_threads(spark, tmp_path):
+    rows = [(f"R{i}", "ab"[i % 2], *[float(i % 2)] * len(classifier.FEATURES)) for i in range(20)]
+    data, classes = classifier.prepared(spark.createDataFrame(rows, ["record_id", "kind", *classifier.FEATURES]), "kind")
+    models = boosting.fit(data, len(classes), rounds=1)
+
+    def saved_and_loaded(n):
+        classifier.save_candidate("gradient_boosting", models, f"{tmp_path}/{n}")
+        return classifier.load_candidate("gradient_boosting", f"{tmp_path}/{n}")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        assert list(pool.map(saved_and_loaded, range(2))) == [models, models]
