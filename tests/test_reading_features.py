@@ -3,8 +3,9 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from telemetra.operators.readings import days_since_maintenance, latest_window_features
+from telemetra.operators.readings import days_since_maintenance, latest_window_features, sensor_features
 
 
 def at(day, hour=0):
@@ -49,3 +50,17 @@ def test_feature_table_matches_plain_rolling_statistics(spark, small_dir):
     both = [f.sort_values([*keys, *c]) for f, c in ((clean, list(names)), (got, list(names.values())))]
     for plain, name in names.items():
         assert abs(both[0][plain].to_numpy() - both[1][name].to_numpy()).max() < 1e-6
+
+
+def test_features_are_not_shuffled_once_computed(spark):
+    rows = [("a", at(1, i), i, float(i), None if i == 2 else i, [30.0, None], "x") for i in range(5)]
+    clean = spark.createDataFrame(
+        rows, "vehicle_id string, timestamp timestamp_ntz, ingest_seq bigint, engine_temp double, rpm int, tire_pressure array<double>, note string"
+    )
+    for c in ("vibration_level", "oil_pressure", "battery_voltage", "brake_wear", "load_weight"):
+        clean = clean.withColumn(c, F.col("engine_temp"))
+    found = sensor_features(clean)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FlatMapGroups")]
+    assert found.orderBy("ingest_seq").select(clean.columns).collect() == clean.orderBy("ingest_seq").collect()
+    assert [r["rpm_roc"] for r in found.orderBy("ingest_seq").collect()] == [0, 1, 0, 0, 1]
