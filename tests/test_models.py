@@ -167,3 +167,16 @@ def test_boosted_classes_are_saved_and_loaded_in_side_threads(spark, tmp_path):
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         assert list(pool.map(saved_and_loaded, range(2))) == [models, models]
+
+
+def test_boosting_spreads_its_rows_over_tasks(spark, monkeypatch):
+    rnd = np.random.default_rng(4)
+    rows = [(f"R{i}", "ab"[int(v[0] > 0)], *map(float, v)) for i, v in enumerate(rnd.normal(size=(200, 9)))]
+    data = classifier.prepared(spark.createDataFrame(rows, ["record_id", "kind", *classifier.FEATURES]), "kind")[0].coalesce(1)
+    alone = boosting.fit(data, 2, rounds=2, depth=2)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 50)
+    tasks, best_splits = set(), boosting._best_splits
+    monkeypatch.setattr(boosting, "_best_splits", lambda blocks, *rest: tasks.add(blocks.getNumPartitions()) or best_splits(blocks, *rest))
+    spread = boosting.fit(data, 2, rounds=2, depth=2)
+    assert tasks == {4}
+    assert all(np.allclose(a["value"], b["value"]) and a["feature"] == b["feature"] for a, b in zip(alone, spread))
