@@ -85,3 +85,11 @@ def test_isolation_flags_a_tenth_of_the_training_scores(spark, small_dir):
     found = fleet_models.isolation_forest(spark, small_dir, trees=20).cache()
     assert found.filter("anomaly_score < 0 or anomaly_score > 1").count() == 0
     assert found.filter("is_anomaly").count() >= 0.08 * found.count()
+
+
+def test_windows_store_only_the_columns_they_hold(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(fleet_models, "run_path", lambda spark, job: f"{tmp_path}/{job}")
+    series = cleaning.series_readings(read_table(spark, small_dir, "sensor_readings"))
+    fleet_models._labelled_windows(spark, series, normalise_records(read_table(spark, small_dir, "maintenance_records"))[0])
+    stored = spark.read.parquet(f"{tmp_path}/sequence_windows/readings")
+    assert {*stored.columns} == {"vehicle_id", "timestamp", "ingest_seq", "rul_days", "split", *fleet_models.config.SEQUENCE_FEATURES}
