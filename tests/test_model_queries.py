@@ -93,3 +93,11 @@ def test_windows_store_only_the_columns_they_hold(spark, small_dir, tmp_path, mo
     fleet_models._labelled_windows(spark, series, normalise_records(read_table(spark, small_dir, "maintenance_records"))[0])
     stored = spark.read.parquet(f"{tmp_path}/sequence_windows/readings")
     assert {*stored.columns} == {"vehicle_id", "timestamp", "ingest_seq", "rul_days", "split", *fleet_models.config.SEQUENCE_FEATURES}
+
+
+def test_both_targets_share_one_training_set(spark, small_dir, monkeypatch):
+    made, records = [], fleet_models._records
+    monkeypatch.setattr(fleet_models, "_records", lambda *where: made.append(where) or records(*where))
+    found = fleet_models.multi_target_classifier(spark, small_dir)
+    counts = {r["target"]: r["count"] for r in found.groupBy("target").count().collect()}
+    assert len(made) == 1 and counts["failure_type"] == counts["severity"] == records(spark, small_dir).count()
