@@ -101,3 +101,11 @@ def test_both_targets_share_one_training_set(spark, small_dir, monkeypatch):
     found = fleet_models.multi_target_classifier(spark, small_dir)
     counts = {r["target"]: r["count"] for r in found.groupBy("target").count().collect()}
     assert len(made) == 1 and counts["failure_type"] == counts["severity"] == records(spark, small_dir).count()
+
+
+def test_anomaly_fits_store_only_their_inputs(spark, small_dir, monkeypatch):
+    stored, cut_lineage = [], fleet_models.cut_lineage
+    monkeypatch.setattr(fleet_models, "cut_lineage", lambda df: stored.append({*df.columns}) or cut_lineage(df))
+    fleet_models.train_reconstruction_model(spark, small_dir)
+    inputs = {f"_f_{c}" for c in fleet_models.reconstruction.FEATURES}
+    assert stored == [{"ingest_seq", *fleet_models.config.ZSCORE_SENSORS, *inputs}]
