@@ -49,10 +49,29 @@ def route_alerts(alerts: DataFrame, subscriptions: DataFrame) -> tuple[DataFrame
     distinct subscribers.
     """
     deliveries = deliver_alerts(alerts.select("alert_id", "vehicle_id"), subscriptions).drop("vehicle_id")
-    per_alert = deliveries.groupBy("alert_id").agg(
-        F.count(F.lit(1)).alias("messages_sent"), F.countDistinct("subscriber_id").alias("subscribers_reached")
+    return deliveries, delivery_counts(alerts, subscriptions)
+
+
+def delivery_counts(alerts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Messages and distinct subscribers of each alert that has any.
+
+    Every alert reaches all subscribers of all vehicles, so these are counted
+    once; only deliveries to a vehicle's own subscribers are gone through.
+    """
+    subs = subscriptions.select("subscriber_id", "vehicle_id").distinct()
+    everyone = subs.filter("vehicle_id is null and subscriber_id is not null").select("subscriber_id")
+    own = alerts.select("alert_id", "vehicle_id").join(subs, "vehicle_id").join(
+        everyone.withColumn("_everywhere", F.lit(True)), "subscriber_id", "left"
+    )
+    own = own.groupBy(F.col("alert_id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("_own"), F.countDistinct(F.when(F.col("_everywhere").isNull(), F.col("subscriber_id"))).alias("_only")
     )
-    return deliveries, per_alert
+    sent = alerts.groupBy("alert_id").agg(F.count(F.lit(1)).alias("_rows")).join(own, F.col("alert_id").eqNullSafe(F.col("_id")), "left")
+    return sent.crossJoin(F.broadcast(everyone.agg(F.count(F.lit(1)).alias("_all")))).select(
+        "alert_id",
+        (F.col("_rows") * F.col("_all") + F.coalesce("_own", F.lit(0))).alias("messages_sent"),
+        (F.col("_all") + F.coalesce("_only", F.lit(0))).alias("subscribers_reached"),
+    ).filter("messages_sent > 0")
 
 
 def acknowledge_alerts(alerts: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetra.compare import duckdb_result
+from telemetra.operators.alerts import route_alerts
 from telemetra.plans.statements import SQL_STATEMENTS
 from telemetra.streaming import alert_delivery
 from telemetra.workspace import read_table
@@ -90,3 +91,13 @@ def test_missing_values_raise_no_alert(spark):
     log = spark.createDataFrame(rows, schema).withColumn("predicted_at", F.lit("2025-03-01").cast("timestamp_ntz"))
     got = {r["prediction_id"]: r["severity"] for r in alert_delivery.prediction_alerts(log).collect()}
     assert got == {1: "critical", 5: "high", 9: "high"}
+
+
+def test_message_counts_equal_the_deliveries_without_listing_them(spark):
+    alerts = spark.createDataFrame([("a1", "v1"), ("a2", "v2"), ("a3", None), ("a1", "v2"), (None, "v1")], "alert_id string, vehicle_id string")
+    subs = [("s1", "v1"), ("s1", "v1"), ("s2", "v1"), ("s2", None), ("s3", None), (None, "v2"), (None, None)]
+    for kept in (subs, subs[:3]):
+        deliveries, counts = route_alerts(alerts, spark.createDataFrame(kept, "subscriber_id string, vehicle_id string"))
+        want = deliveries.groupBy("alert_id").agg(F.count(F.lit(1)), F.countDistinct("subscriber_id"))
+        assert sorted(map(str, map(tuple, counts.collect()))) == sorted(map(str, map(tuple, want.collect())))
+    assert "explode" not in counts._jdf.queryExecution().optimizedPlan().toString()
