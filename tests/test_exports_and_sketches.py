@@ -3,6 +3,7 @@
 import glob
 import os
 import tempfile
+from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 from telemetra import config
 from telemetra.operators.cleaning import drop_redelivered
 from telemetra.plans import fleet, ingest
-from telemetra.sources.exports import write_sorted_series
+from telemetra.sources.exports import equal_copies, write_sorted_series
 
 
 def test_exports_round_trip(spark, odd_dir):
@@ -50,3 +51,14 @@ def test_sketch_quartiles_are_within_the_rank_error(spark, small_dir):
             assert np.min(np.abs(ranks - exact_rank)) <= 0.001 * n + 1, (c, q)
         iqr = caps[c]["q3"] - caps[c]["q1"]
         assert abs(caps[c]["lower"] - (caps[c]["q1"] - 1.5 * iqr)) < 1e-9
+
+
+def test_copies_are_compared_row_by_row_and_by_number(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string, x double, at timestamp_ntz")
+
+    at = datetime(2024, 1, 1, 0, 0, 0, 1)
+    rows = [("p", None, float("nan"), at), ("p", None, float("nan"), at), (None, "q", 0.1, None)]
+    copies = [table(*rows[::-1]), table(*rows[1:]), table(*rows[:2], ("q", None, 0.1, None)), table(*rows[:2], (None, "q", 0.1, at)),
+              table(*rows[1:], ("p", None, float("nan"), at.replace(microsecond=2)))]
+    assert equal_copies(table(*rows), copies) == [True, False, False, False, False]
