@@ -7,9 +7,11 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from telemetra import config
 from telemetra.operators.cleaning import drop_redelivered
+from telemetra.operators.scaling import save_preprocessing
 from telemetra.plans import fleet, ingest
 from telemetra.sources.exports import equal_copies, write_sorted_series
 
@@ -62,3 +64,9 @@ def test_copies_are_compared_row_by_row_and_by_number(spark):
     copies = [table(*rows[::-1]), table(*rows[1:]), table(*rows[:2], ("q", None, 0.1, None)), table(*rows[:2], (None, "q", 0.1, at)),
               table(*rows[1:], ("p", None, float("nan"), at.replace(microsecond=2)))]
     assert equal_copies(table(*rows), copies) == [True, False, False, False, False]
+
+
+def test_stored_encodings_keep_their_partitions(spark, tmp_path):
+    counts = spark.range(30).select(F.lit("c").alias("column"), F.col("id").cast("string").alias("value"), F.lit(0.1).alias("freq")).repartition(3)
+    save_preprocessing({"frequency": counts}, str(tmp_path / "fitted"))
+    assert len(list((tmp_path / "fitted" / "frequency").glob("*.parquet"))) == 3
