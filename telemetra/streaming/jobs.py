@@ -81,21 +81,34 @@ def ingest_messages(spark: SparkSession, source: str, out: str, checkpoint: str)
 BUFFER_SCHEMA = "vehicle_id string, ingest_seq bigint, timestamp timestamp_ntz, buffer_pos int"
 BUFFER_STATE = "ingest_seq array<bigint>, timestamp array<timestamp_ntz>, received_at array<timestamp_ntz>, cleared_at timestamp_ntz"
 _ARRIVAL = ["ingest_seq", "timestamp", "received_at"]
+#: Rows that a task holds while it looks for those that can't be in a buffer, about.
+HELD_ROWS = 100_000
 
 
-def _newest(size: int):
-    """Reduce a partition to rows that can still be in a buffer: each vehicle's ``size`` latest arrivals and latest clearing."""
+def _newest(size: int, held_rows: int = HELD_ROWS):
+    """Reduce a partition to rows that can still be in a buffer: each vehicle's ``size`` latest arrivals and latest clearing.
+
+    About ``held_rows`` are in memory at once. If they belong to so many vehicles that few
+    can be dropped, they are passed on, and the reduction starts anew.
+    """
+
+    def reduced(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(parts, ignore_index=True)
+        clears = rows["cleared_at"].notna()
+        latest = rows[~clears].sort_values("ingest_seq", ascending=False).groupby("vehicle_id", sort=False).head(size)
+        cleared = rows[clears].sort_values("cleared_at", ascending=False).groupby("vehicle_id", sort=False).head(1)
+        return pd.concat([latest, cleared], ignore_index=True)
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held: list[pd.DataFrame] = []
         for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            clears = rows["cleared_at"].notna()
-            latest = rows[~clears].sort_values("ingest_seq", ascending=False).groupby("vehicle_id", sort=False).head(size)
-            cleared = rows[clears].sort_values("cleared_at", ascending=False).groupby("vehicle_id", sort=False).head(1)
-            held = pd.concat([latest, cleared], ignore_index=True)
-        if held is not None:
-            yield held
+            held.append(batch)
+            if sum(map(len, held)) >= held_rows:
+                held = [reduced(held)]
+                if len(held[0]) > held_rows // 2:
+                    yield held.pop()
+        if held:
+            yield reduced(held)
 
     return reduce
 

@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,15 @@ def test_cycles_that_arrive_after_their_successors_correct_them(spark):
     means = moment_stats(np.array([r[2] for r in rows]), 10)[0]
     assert sorted(got) == [r[1] for r in rows]
     assert np.allclose([got[r[1]] for r in rows], means)
+
+
+def test_rows_of_many_vehicles_are_passed_on_before_they_pile_up():
+    def batch(first):
+        seq = range(first, first + 10)
+        return pd.DataFrame({"vehicle_id": [f"v{n % 40}" for n in seq], "ingest_seq": seq, "cleared_at": pd.NaT})
+
+    parts = list(jobs._newest(2, held_rows=20)(batch(n) for n in range(0, 200, 10)))
+    assert len(parts) == 10 and max(map(len, parts)) == 20
+    # one vehicle's rows are still reduced to its latest
+    single = list(jobs._newest(2, held_rows=20)(batch(n).assign(vehicle_id="v") for n in range(0, 200, 10)))
+    assert [sorted(p["ingest_seq"]) for p in single] == [[198, 199]]
