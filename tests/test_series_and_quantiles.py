@@ -155,3 +155,11 @@ def test_exact_quantiles_with_one_value_in_most_rows(spark):
     probs = (0.0, 0.02, 0.5, 0.97, 1.0)
     got = exact_quantiles(df, ["x"], probs, accuracy=50, collect_limit=5)["x"]
     assert [got[p] for p in probs] == pytest.approx(list(np.quantile(values, probs)))
+
+
+def test_windows_cross_chunks_and_keep_columns_of_their_last_row(spark):
+    rows = [("a", datetime(2024, 1, 1 + n // 9, n % 9), n, float(n), f"r{n}") for n in range(25)]
+    df = spark.createDataFrame(rows, "vehicle_id string, timestamp timestamp_ntz, ingest_seq bigint, rpm double, name string")
+    got = rd.sliding_sequences(df, 4, 3, ["rpm"], keep=["name"], chunk_rows=5).orderBy("end_row").collect()
+    assert [(r["end_row"], r["end_ingest_seq"], r["name"]) for r in got] == [(e, e - 1, f"r{e - 1}") for e in range(4, 26, 3)]
+    assert all(r["sequence"] == [[float(n)] for n in range(r["end_row"] - 4, r["end_row"])] for r in got)
