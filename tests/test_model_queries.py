@@ -109,3 +109,12 @@ def test_anomaly_fits_store_only_their_inputs(spark, small_dir, monkeypatch):
     fleet_models.train_reconstruction_model(spark, small_dir)
     inputs = {f"_f_{c}" for c in fleet_models.reconstruction.FEATURES}
     assert stored == [{"ingest_seq", *fleet_models.config.ZSCORE_SENSORS, *inputs}]
+
+
+def test_copies_are_removed_once_for_an_explanation(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(fleet_models, "model_path", lambda spark, data_dir, model: f"{tmp_path}/{model}")
+    plans, quantiles = [], cleaning.exact_quantiles
+    monkeypatch.setattr(cleaning, "exact_quantiles", lambda df, *rest: plans.append(df._jdf.queryExecution().toString()) or quantiles(df, *rest))
+    found = fleet_models.explain_anomalies(spark, small_dir)
+    plans.append(found._jdf.queryExecution().toString())
+    assert len(plans) == 2 and not any("Aggregate" in p for p in plans)
