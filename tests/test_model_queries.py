@@ -118,3 +118,13 @@ def test_copies_are_removed_once_for_an_explanation(spark, small_dir, tmp_path,
     found = fleet_models.explain_anomalies(spark, small_dir)
     plans.append(found._jdf.queryExecution().toString())
     assert len(plans) == 2 and not any("Aggregate" in p for p in plans)
+
+
+@pytest.mark.parametrize("job", ["train_sequence_rul"])
+def test_jobs_remove_copies_and_cut_windows_once(spark, small_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(fleet_models, "model_path", lambda spark, data_dir, model: f"{tmp_path}/{model}")
+    calls = []
+    for owner, name in ((cleaning, "series_readings"), (fleet_models, "_labelled_windows")):
+        monkeypatch.setattr(owner, name, lambda *a, name=name, real=getattr(owner, name): calls.append(name) or real(*a))
+    assert getattr(fleet_models, job)(spark, small_dir).count() > 0
+    assert sorted(calls) == ["_labelled_windows", "series_readings"]
