@@ -120,7 +120,7 @@ def test_copies_are_removed_once_for_an_explanation(spark, small_dir, tmp_path,
     assert len(plans) == 2 and not any("Aggregate" in p for p in plans)
 
 
-@pytest.mark.parametrize("job", ["rul_interval", "train_sequence_rul"])
+@pytest.mark.parametrize("job", ["rul_interval", "train_sequence_rul", "fleet_health_report"])
 def test_jobs_remove_copies_and_cut_windows_once(spark, small_dir, tmp_path, monkeypatch, job):
     monkeypatch.setattr(fleet_models, "model_path", lambda spark, data_dir, model: f"{tmp_path}/{model}")
     calls = []
