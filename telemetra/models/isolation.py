@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -87,36 +88,49 @@ def train(data: DataFrame, features: list[str], trees: int = 100, sample_size: i
     return nodes
 
 
+class Walk(NamedTuple):
+    """A tree as arrays for walking many rows at once; leaves lead to themselves."""
+
+    feature: np.ndarray
+    split: np.ndarray
+    children: np.ndarray  # node n has its left child at 2n and its right one at 2n + 1
+    length: np.ndarray  # path length of rows that end at the node
+    height: int
+
+    @classmethod
+    def of(cls, tree: pd.DataFrame) -> "Walk":
+        """From the tree's nodes in order, each after its parent."""
+        feature, left, right = (tree[c].to_numpy(dtype=np.int64) for c in ("feature", "left", "right"))
+        depth, inner, own = np.zeros(len(tree)), feature >= 0, np.arange(len(tree))
+        for node in np.flatnonzero(inner):
+            depth[[left[node], right[node]]] = depth[node] + 1
+        children = np.column_stack([np.where(inner, left, own), np.where(inner, right, own)]).ravel()
+        return cls(np.where(inner, feature, 0), tree["split"].to_numpy(dtype=float), children,
+                   np.array([_c(size) for size in tree["size"]]) + depth, int(depth.max()))
+
+    def lengths(self, x: np.ndarray) -> np.ndarray:
+        """Each row's path length, with the average for the points that its leaf holds."""
+        cells, first = x.ravel(), np.arange(len(x)) * x.shape[1]
+        node = np.zeros(len(x), np.int64)
+        for _ in range(self.height):
+            right = ~(cells.take(first + self.feature.take(node)) < self.split.take(node))
+            node = self.children.take(2 * node + right)
+        return self.length.take(node)
+
+
 def score(data: DataFrame, features: list[str], nodes: pd.DataFrame, sample_size: int, keep: list[str]) -> DataFrame:
     """Adds ``raw_score`` = 2^(-E[h(x)] / c(sample_size)); higher is more anomalous."""
-    forest = []
-    for _, t in nodes.sort_values(["tree", "node"]).groupby("tree"):
-        forest.append(t[["feature", "split", "left", "right", "size"]].to_numpy())
+    forest = [Walk.of(tree) for _, tree in nodes.sort_values(["tree", "node"]).groupby("tree")]
     norm = _c(sample_size)
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
             if part.empty:
                 continue
-            x = part[features].to_numpy(dtype=float)
+            x = np.ascontiguousarray(part[features].to_numpy(dtype=float))
             depth = np.zeros(len(x))
-            for t in forest:
-                node = np.zeros(len(x), dtype=int)
-                d = np.zeros(len(x))
-                active = np.ones(len(x), dtype=bool)
-                while active.any():
-                    f = t[node, 0].astype(int)
-                    leaf = f < 0
-                    done = active & leaf
-                    d[done] += np.array([_c(s) for s in t[node[done], 4]])
-                    active &= ~leaf
-                    if not active.any():
-                        break
-                    go_left = x[np.arange(len(x)), np.where(active, f, 0)] < t[node, 1]
-                    nxt = np.where(go_left, t[node, 2], t[node, 3]).astype(int)
-                    node = np.where(active, nxt, node)
-                    d[active] += 1
-                depth += d
+            for tree in forest:
+                depth += tree.lengths(x)
             out = part[keep].copy()
             out["raw_score"] = np.power(2.0, -(depth / len(forest)) / norm) if norm > 0 else 0.0
             yield out

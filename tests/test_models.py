@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from telemetra.models import boosting, classifier, isolation, sequence
@@ -180,3 +181,18 @@ def test_boosting_spreads_its_rows_over_tasks(spark, monkeypatch):
     spread = boosting.fit(data, 2, rounds=2, depth=2)
     assert tasks == {4}
     assert all(np.allclose(a["value"], b["value"]) and a["feature"] == b["feature"] for a, b in zip(alone, spread))
+
+
+def test_rows_walk_isolation_trees_together_as_one_by_one():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 3)).round(1)
+    nodes = isolation._grow(0, x[:64], rng, 6)
+    tree = pd.DataFrame(nodes, columns=["tree", "node", "feature", "split", "left", "right", "size"])
+
+    def length(row):
+        node, steps = nodes[0], 0
+        while node[2] >= 0:
+            node, steps = nodes[node[4] if row[node[2]] < node[3] else node[5]], steps + 1
+        return steps + isolation._c(node[6])
+
+    assert isolation.Walk.of(tree).lengths(x).tolist() == [length(row) for row in x]
